@@ -215,42 +215,59 @@ def replace_faces(images: DataFrame, generator: Callable[[np.ndarray], np.ndarra
     return images.mapInArrow(run, REPLACE_SCHEMA)
 
 
-def _inbox_with_latents(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
-    files = ops.inbox_candidates(_files(spark, data_dir))
-    decoded = decode_photos(files).where(F.col("status") == "ok")
-    boxes = ops.photo_boxes(_boxes(spark, data_dir), decoded.select("file_id", "status", "width", "height"), True)
-    latents = face_latents(boxes, seed).select(
+def redact_files(files: DataFrame, boxes: DataFrame, generator, seed: int = DEFAULT_SEED) -> tuple[DataFrame, DataFrame]:
+    """Redact ``files`` (already the inbox candidates) against ``boxes``.
+
+    Returns ``(report, images)``: a status row per file (ok / no_face / error, faces,
+    output path for ok files) and ``(output_path, file_id, content)`` of the ok images,
+    encoded in their input format.
+    """
+    decoded = decode_photos(files)
+    dims = decoded.select("file_id", "status", "width", "height")
+    kept = ops.photo_boxes(boxes, dims, latest_only=True)
+    routed = ops.route(dims, ops.kept_box_arrays(kept))
+    latents = face_latents(kept, seed).select(
         "file_id",
         F.struct("box_id", F.col("clipped.x").alias("x"), F.col("clipped.y").alias("y"),
                  F.col("clipped.w").alias("w"), F.col("clipped.h").alias("h"), "latent").alias("b"),
     )
     arrays = latents.groupBy("file_id").agg(F.array_sort(F.collect_list("b")).alias("boxes"))
-    return decoded.join(arrays, "file_id")
+    images = decoded.where(F.col("status") == "ok").join(arrays, "file_id")
+    replaced = replace_faces(images, generator, encode=True)
+    paths = files.select("file_id", output_path(F.col("path")).alias("output_path"))
+    report = routed.join(paths, "file_id").select(
+        "file_id", "status", "faces", F.when(F.col("status") == "ok", F.col("output_path")).alias("output_path")
+    )
+    written = replaced.join(paths, "file_id").select("output_path", "file_id", F.col("encoded").alias("content"))
+    return report, written
 
 
 def replace_photo_faces(spark: SparkSession, data_dir: str, generator, seed: int = DEFAULT_SEED) -> DataFrame:
     """Paste generated faces over the kept boxes of inbox photos; outside pixels unchanged."""
-    return replace_faces(_inbox_with_latents(spark, data_dir, seed), generator, encode=False).drop("encoded")
+    files = ops.inbox_candidates(_files(spark, data_dir))
+    decoded = decode_photos(files).where(F.col("status") == "ok")
+    kept = ops.photo_boxes(_boxes(spark, data_dir), decoded.select("file_id", "status", "width", "height"), True)
+    latents = face_latents(kept, seed).select(
+        "file_id",
+        F.struct("box_id", F.col("clipped.x").alias("x"), F.col("clipped.y").alias("y"),
+                 F.col("clipped.w").alias("w"), F.col("clipped.h").alias("h"), "latent").alias("b"),
+    )
+    arrays = latents.groupBy("file_id").agg(F.array_sort(F.collect_list("b")).alias("boxes"))
+    return replace_faces(decoded.join(arrays, "file_id"), generator, encode=False).drop("encoded")
 
 
 def redact_photo_folder(spark: SparkSession, data_dir: str, generator, seed: int = DEFAULT_SEED,
                         out_dir: str | None = None) -> DataFrame:
     """Redact inbox photos: write ok images under their output names, report every file.
 
-    Written images go to a parquet table ``(output_path, format, content)`` below
+    Written images go to a parquet table ``(output_path, file_id, content)`` below
     ``out_dir`` (default: a new folder under the shared work folder), never into an input
-    folder; no_face and error files write nothing.
+    folder; no_face and error files write nothing.  Earlier outputs are never inputs.
     """
     files = ops.inbox_candidates(_files(spark, data_dir))
-    routed = _routed(spark, data_dir, files).select("file_id", "status", "faces")
-    replaced = replace_faces(_inbox_with_latents(spark, data_dir, seed), generator, encode=True)
-    paths = files.select("file_id", output_path(F.col("path")).alias("output_path"), F.col("path"))
-    written = replaced.join(paths, "file_id").select("output_path", "encoded", "file_id")
+    report, written = redact_files(files, _boxes(spark, data_dir), generator, seed)
     root = out_dir or job_dir(spark, "redact_photo_folder")
     written.write.parquet(os.path.join(root, "images"))
-    report = routed.join(paths, "file_id").select(
-        "file_id", "status", "faces",
-        F.when(F.col("status") == "ok", F.col("output_path")).alias("output_path"),
-    ).checkpoint(eager=True)
+    report = report.checkpoint(eager=True)
     report.write.parquet(os.path.join(root, "status"))
     return report
