@@ -242,7 +242,8 @@ def resize(img: np.ndarray, width: int, height: int, antialias: bool) -> np.ndar
     """Bilinear resize with half-pixel centres; with ``antialias`` the filter widens when shrinking."""
     wy = _resample_matrix(img.shape[0], height, antialias)
     wx = _resample_matrix(img.shape[1], width, antialias)
-    out = np.einsum("yh,hwc,xw->yxc", wy, img.astype(np.float64), wx)
+    rows = np.tensordot(wy, img.astype(np.float64), axes=(1, 0))
+    out = np.tensordot(rows, wx, axes=(1, 1)).transpose(0, 2, 1)
     return np.rint(out).clip(0, 255).astype(np.uint8)
 
 

@@ -121,13 +121,35 @@ def earlier_outputs(files: DataFrame) -> DataFrame:
 # ---- pixel steps ---------------------------------------------------------------------------------
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give per-image Python work at least one partition per core.
+
+    Large inputs already arrive in many splits and are left alone; a small table of
+    heavy rows (a few files of photos) is spread round-robin so every core decodes.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
+def _column(values: list, t: T.DataType) -> pa.Array:
+    if isinstance(t, T.ArrayType) and isinstance(t.elementType, (T.FloatType, T.DoubleType)):
+        dtype = np.float32 if isinstance(t.elementType, T.FloatType) else np.float64
+        arrays = [np.asarray(v, dtype=dtype).reshape(-1) for v in values]
+        offsets = np.zeros(len(arrays) + 1, dtype=np.int32)
+        np.cumsum([len(a) for a in arrays], out=offsets[1:])
+        flat = np.concatenate(arrays) if arrays else np.zeros(0, dtype=dtype)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
+    return pa.array(values, type=_arrow_type(t))
+
+
 def map_images(df: DataFrame, fn: Callable[[dict], list[tuple]], schema: T.StructType) -> DataFrame:
     """Run ``fn`` on each row (as a dict with ``data`` as BGR bytes) inside Arrow batches.
 
-    ``fn`` returns zero or more output tuples in ``schema`` order.
+    ``fn`` returns zero or more output tuples in ``schema`` order; float arrays may be
+    returned as NumPy arrays and are handed to Arrow without going through Python lists.
     """
-    arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in schema.fields])
     names = [f.name for f in schema.fields]
+    types = [f.dataType for f in schema.fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,7 +158,7 @@ def map_images(df: DataFrame, fn: Callable[[dict], list[tuple]], schema: T.Struc
                 for result in fn(row):
                     for n, v in zip(names, result):
                         out[n].append(v)
-            yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
+            yield pa.RecordBatch.from_arrays([_column(out[n], t) for n, t in zip(names, types)], names=names)
 
     return df.mapInArrow(run, schema)
 

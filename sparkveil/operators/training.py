@@ -33,7 +33,7 @@ def _rgb64(row: dict) -> np.ndarray:
 
 def tensor_rows(row: dict) -> list[tuple]:
     tensor = px.to_tensor(_rgb64(row))
-    return [(row["file_id"], row["split"], tensor.reshape(-1).tolist())]
+    return [(row["file_id"], row["split"], tensor.reshape(-1))]
 
 
 TENSOR_SCHEMA = T.StructType([

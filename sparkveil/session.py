@@ -56,3 +56,35 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, job: str) -> str:
     """A new, unique output folder for one run of ``job`` under the shared folder."""
     return os.path.join(shared_dir(spark), "jobs", job, uuid.uuid4().hex)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Jobs run Python inside tasks (Arrow batches, pandas functions); workers started by a
+    cluster do not see the driver's source folder, so the package is zipped and added
+    with ``addPyFile``.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    base = shared_dir(spark)
+    folder = base if "://" not in base or base.startswith("file:") else tempfile.mkdtemp(prefix="sparkveil-code-")
+    folder = folder.replace("file://", "").replace("file:", "")
+    os.makedirs(os.path.join(folder, "code"), exist_ok=True)
+    target = os.path.join(folder, "code", f"sparkveil-{uuid.uuid4().hex[:8]}.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for dirpath, _, names in os.walk(package):
+            for name in names:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(dirpath, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package)))
+    sc.addPyFile(target)
+    _SHIPPED.add(app)

@@ -109,4 +109,6 @@ def decode_photos(files: DataFrame, with_pixels: bool = True) -> DataFrame:
     def run(batches):
         return _decode_batches(batches, with_pixels)
 
-    return files.select("file_id", "content").mapInArrow(run, DECODED_SCHEMA)
+    from sparkveil.operators.photos import spread
+
+    return spread(files.select("file_id", "content")).mapInArrow(run, DECODED_SCHEMA)

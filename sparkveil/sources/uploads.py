@@ -66,6 +66,8 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def upload_records(uploads: DataFrame) -> DataFrame:
     """One row per header, data record, blank line (or empty file) of every upload."""
-    return uploads.select("upload_id", "content").mapInArrow(_records, RECORD_SCHEMA)
+    from sparkveil.operators.photos import spread
+
+    return spread(uploads.select("upload_id", "content")).mapInArrow(_records, RECORD_SCHEMA)
 
 

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from sparkveil.session import ship_package
 from sparkveil.tables import table_path
 
 
@@ -15,6 +16,7 @@ def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
 
     The schema is taken from the data once, as a file stream needs a fixed schema.
     """
+    ship_package(spark)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:

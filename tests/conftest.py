@@ -3,7 +3,7 @@ import tempfile
 
 import pytest
 
-from sparkveil.session import build_session
+from sparkveil.session import build_session, ship_package
 
 
 def data_root() -> str:
@@ -18,6 +18,7 @@ def spark():
         path = tempfile.mkdtemp(prefix="sparkveil-test-")
         session.sparkContext.setCheckpointDir(path)
         session.conf.set("spark.checkpoint.dir", path)
+    ship_package(session)
     yield session
 
 
