@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from sparkveil.functions import pixels as px
 from sparkveil.functions.boxes import box_kept, box_xywh, clip_box
 from sparkveil.operators import photos as ops
-from sparkveil.operators.inference import latent_vector
+from sparkveil.operators.inference import generate_patches, latent_vector
 from sparkveil.session import job_dir
 from sparkveil.sources.photos import decode_photos, folder_of, is_earlier_output, is_listed, output_path
 from sparkveil.tables import read_table
@@ -167,6 +167,19 @@ def draw_face_latents(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SE
     return face_latents(boxes, seed).select("file_id", "face_no", "latent")
 
 
+def generate_face_patches(
+    spark: SparkSession, data_dir: str, generator: Callable[[np.ndarray], np.ndarray], seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """The 64 x 64 face patch the generator makes from each kept face box's latent vector.
+
+    Rows are ``file_id, face_no`` with the patch as channel-last RGB bytes, its
+    fingerprint and the generator's raw value range; the latents are those of
+    :func:`draw_face_latents`, so a rerun yields the same patches.
+    """
+    latents = draw_face_latents(spark, data_dir, seed)
+    return generate_patches(latents, generator, ["file_id", "face_no"])
+
+
 def blur_photo_faces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blur every kept face box of inbox photos (99-tap Gaussian, sigma 30) and fingerprint them."""
     files = ops.inbox_candidates(_files(spark, data_dir))

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from sparkveil.functions import pixels as px
 from sparkveil.operators import training as ops
-from sparkveil.operators.inference import latent_vector
+from sparkveil.operators.inference import latent_vector, score_latents, score_tensors
 from sparkveil.operators.photos import map_images
 from sparkveil.session import job_dir
 from sparkveil.sources.photos import EXTENSIONS_TRAINING, decode_photos, folder_of, is_listed, name_of
@@ -141,3 +141,28 @@ def epoch_sample_sheets(
     root = out_dir or job_dir(spark, "epoch_sample_sheets")
     sheets.write.parquet(os.path.join(root, "sheets"))
     return geometry
+
+
+def score_realism(
+    spark: SparkSession, data_dir: str, generator, critic, seed: int = 42, samples_per_image: int = 1
+) -> DataFrame:
+    """The critic's probability of being real for every training tensor and generated sample.
+
+    Real rows are the normalized 64 x 64 tensors of the train and val folders. Generated
+    rows are drawn from seeded latents, ``samples_per_image`` per training image, so the
+    two sets grow together. Each row is ``kind`` (``real`` or ``generated``),
+    ``file_id``, ``sample_no`` (null for real rows), ``split`` and ``score``.
+    """
+    ok, _ = _decoded_training(spark, data_dir)
+    tensors = ops.to_tensors(ok.select("file_id", "split", "width", "height", "data"))
+    real = score_tensors(tensors, critic, ["file_id", "split"]).select(
+        F.lit("real").alias("kind"), "file_id", F.lit(None).cast("int").alias("sample_no"), "split", "score"
+    )
+    images = training_files(read_table(spark, data_dir, PHOTOS)).select("file_id", "split")
+    drawn = images.withColumn("sample_no", F.explode(F.sequence(F.lit(0), F.lit(samples_per_image - 1)))).withColumn(
+        "latent", latent_vector(seed, [F.lit("sample"), F.col("file_id"), F.col("sample_no")])
+    )
+    generated = score_latents(drawn, generator, critic, ["file_id", "sample_no", "split"]).select(
+        F.lit("generated").alias("kind"), "file_id", "sample_no", "split", "score"
+    )
+    return real.unionByName(generated)

@@ -47,9 +47,9 @@ def shared_dir(spark: SparkSession) -> str:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         path = jdir.get() if jdir.isDefined() else None
     if not path:
+        # spark.checkpoint.dir is fixed at startup; register the folder with the context.
         path = tempfile.mkdtemp(prefix="sparkveil-")
         spark.sparkContext.setCheckpointDir(path)
-        spark.conf.set("spark.checkpoint.dir", path)
     return path
 
 

@@ -17,7 +17,6 @@ def spark():
     if not session.conf.get("spark.checkpoint.dir", None):
         path = tempfile.mkdtemp(prefix="sparkveil-test-")
         session.sparkContext.setCheckpointDir(path)
-        session.conf.set("spark.checkpoint.dir", path)
     ship_package(session)
     yield session
 
