@@ -91,6 +91,29 @@ def dense_positions(df: DataFrame, groups: list[str], order: Column, tie: str, b
     )
 
 
+def ordered_positions(df: DataFrame, groups: list[str], order: list[str], slices: int | None = None) -> DataFrame:
+    """Add ``position``: 0-based rank by ``order`` (unique within a group) inside ``groups``.
+
+    Rows are range-partitioned on ``groups + order`` into ``slices`` sorted slices, so a
+    group larger than any task is cut across many slices. Each slice ranks its rows
+    locally, and per-slice counts (one small row per slice and group) give each slice's
+    offset within its group.
+    """
+    n = slices or max(df.sparkSession.sparkContext.defaultParallelism, 1)
+    ranged = df.repartitionByRange(n, *groups, *order).withColumn("_slice", F.spark_partition_id())
+    counts = ranged.groupBy(*groups, "_slice").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.withColumn(
+        "_offset", F.sum("_n").over(Window.partitionBy(*groups).orderBy("_slice")) - F.col("_n")
+    ).drop("_n")
+    local = F.row_number().over(Window.partitionBy("_slice", *groups).orderBy(*order)) - 1
+    return (
+        ranged.withColumn("_local", local)
+        .join(F.broadcast(offsets), [*groups, "_slice"])
+        .withColumn("position", (F.col("_offset") + F.col("_local")).cast("long"))
+        .drop("_slice", "_local", "_offset")
+    )
+
+
 def epoch_batches(images: DataFrame, batch_size: int, epochs: int, seed: int) -> DataFrame:
     """Per epoch: train shuffled by a seeded hash, val in path order; fixed-size batches.
 
@@ -105,9 +128,7 @@ def epoch_batches(images: DataFrame, batch_size: int, epochs: int, seed: int) ->
         "file_id",
     )
     # Validation keeps path order, identical in every epoch: ranked once, then repeated.
-    val_rank = images.where(F.col("split") == "val").withColumn(
-        "position", (F.row_number().over(Window.partitionBy("split").orderBy("path", "file_id")) - 1).cast("long")
-    )
+    val_rank = ordered_positions(images.where(F.col("split") == "val"), ["split"], ["path", "file_id"])
     val = val_rank.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
     cols = ["split", F.col("epoch").cast("int").alias("epoch"), "file_id", "position",
             (F.col("position") / F.lit(batch_size)).cast("long").alias("batch_no")]

@@ -120,17 +120,28 @@ def write_clips(frames: DataFrame, path: str, segment_frames: int | None = None)
     )
 
 
-def gap_runs(flags: DataFrame) -> DataFrame:
+def gap_runs(flags: DataFrame, bucket_frames: int = 4096) -> DataFrame:
     """Per clip: faceless frames between faced frames and the longest such run.
 
     ``flags`` has ``clip_id, frame_no, has_face`` for frames 0..n-1 of each clip.  Only
-    faced frames are ordered (a window over the faced frames of a clip).
+    faced frames are ordered, and never a whole clip in one task: frames are cut into
+    buckets of ``bucket_frames`` numbers. Gaps inside a bucket come from a window over
+    that bucket, and a gap that crosses buckets comes from the small per-bucket table of
+    first and last faced frames.
     """
-    faced = flags.where("has_face").select("clip_id", "frame_no")
-    lag = F.lag("frame_no").over(Window.partitionBy("clip_id").orderBy("frame_no"))
-    gaps = faced.withColumn("_gap", F.col("frame_no") - lag - 1).groupBy("clip_id").agg(
-        F.coalesce(F.max("_gap"), F.lit(0)).alias("longest_gap"),
-        F.min("frame_no").alias("_first"), F.max("frame_no").alias("_last"), F.count(F.lit(1)).alias("_faced"),
+    faced = flags.where("has_face").select("clip_id", "frame_no").withColumn(
+        "_bucket", F.floor(F.col("frame_no") / F.lit(bucket_frames))
+    )
+    lag = F.lag("frame_no").over(Window.partitionBy("clip_id", "_bucket").orderBy("frame_no"))
+    inner = faced.withColumn("_gap", F.col("frame_no") - lag - 1).groupBy("clip_id", "_bucket").agg(
+        F.max("_gap").alias("_inner"), F.min("frame_no").alias("_first"), F.max("frame_no").alias("_last"),
+        F.count(F.lit(1)).alias("_faced"),
+    )
+    previous_last = F.lag("_last").over(Window.partitionBy("clip_id").orderBy("_bucket"))
+    per_bucket = inner.withColumn("_across", F.col("_first") - previous_last - 1)
+    gaps = per_bucket.groupBy("clip_id").agg(
+        F.coalesce(F.greatest(F.max("_inner"), F.max("_across")), F.lit(0)).alias("longest_gap"),
+        F.min("_first").alias("_first"), F.max("_last").alias("_last"), F.sum("_faced").alias("_faced"),
     )
     return gaps.select(
         "clip_id",

@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
 from sparkveil.functions import pixels as px
 from sparkveil.operators.training import epoch_batches
@@ -101,3 +102,50 @@ def test_training_tensors_shape_and_range(spark, sf_small):
         t = np.asarray(r.tensor, dtype=np.float32)
         assert t.shape == (3 * 64 * 64,) and t.min() >= -1.0 and t.max() <= 1.0
         assert r.split in ("train", "val")
+
+
+def _brute_gaps(faced_frames):
+    """gap_frames and longest_gap from a sorted list of faced frame numbers."""
+    if not faced_frames:
+        return None
+    gaps = [b - a - 1 for a, b in zip(faced_frames, faced_frames[1:])]
+    return sum(gaps), max(gaps, default=0)
+
+
+@pytest.mark.parametrize("bucket_frames", [1, 3, 4096])
+def test_gap_runs_brute_force(spark, bucket_frames):
+    from sparkveil.operators.video import gap_runs
+
+    rng = np.random.default_rng(5)
+    rows, faced = [], {}
+    for clip in range(6):
+        n = int(rng.integers(1, 40))
+        density = [0.0, 0.1, 0.5, 0.9, 1.0, 0.3][clip]
+        for f in range(n):
+            has = bool(rng.random() < density)
+            rows.append((clip, f, has))
+            if has:
+                faced.setdefault(clip, []).append(f)
+    flags = spark.createDataFrame(rows, "clip_id long, frame_no long, has_face boolean").repartition(4)
+    got = {r["clip_id"]: (r["gap_frames"], r["longest_gap"]) for r in gap_runs(flags, bucket_frames).collect()}
+    want = {c: _brute_gaps(sorted(f)) for c, f in faced.items()}
+    assert got == want
+
+
+@pytest.mark.parametrize("slices", [1, 3, 16])
+def test_ordered_positions_follow_sort_order(spark, slices):
+    from sparkveil.operators.training import ordered_positions
+
+    rng = np.random.default_rng(3)
+    rows = []
+    for i in range(300):
+        group = "big" if i % 3 else ["a", "b"][i % 2]  # one group holds two thirds of the rows
+        rows.append((group, f"p/{int(rng.integers(0, 50)):02d}/x{i}", i))
+    df = spark.createDataFrame(rows, "split string, path string, file_id long").repartition(5)
+    got = {(r["split"], r["file_id"]): r["position"] for r in ordered_positions(df, ["split"], ["path", "file_id"], slices).collect()}
+    want = {}
+    for group in {r[0] for r in rows}:
+        ordered = sorted((r for r in rows if r[0] == group), key=lambda r: (r[1], r[2]))
+        for pos, r in enumerate(ordered):
+            want[(group, r[2])] = pos
+    assert got == want
