@@ -134,11 +134,13 @@ def spread(df: DataFrame) -> DataFrame:
 def _column(values: list, t: T.DataType) -> pa.Array:
     if isinstance(t, T.ArrayType) and isinstance(t.elementType, (T.FloatType, T.DoubleType)):
         dtype = np.float32 if isinstance(t.elementType, T.FloatType) else np.float64
-        arrays = [np.asarray(v, dtype=dtype).reshape(-1) for v in values]
+        missing = [v is None for v in values]
+        arrays = [np.zeros(0, dtype=dtype) if v is None else np.asarray(v, dtype=dtype).reshape(-1) for v in values]
         offsets = np.zeros(len(arrays) + 1, dtype=np.int32)
         np.cumsum([len(a) for a in arrays], out=offsets[1:])
         flat = np.concatenate(arrays) if arrays else np.zeros(0, dtype=dtype)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
+        mask = pa.array(missing) if any(missing) else None
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat), mask=mask)
     return pa.array(values, type=_arrow_type(t))
 
 

@@ -42,6 +42,20 @@ TENSOR_SCHEMA = T.StructType([
 ])
 
 
+def tensor_or_error(row: dict) -> list[tuple]:
+    """For any decoded row: ``(file_id, split, path, tensor, error)``, the tensor null for a bad file."""
+    if row["status"] != "ok":
+        return [(row["file_id"], row["split"], row["path"], None, row["error"])]
+    return [(row["file_id"], row["split"], row["path"], px.to_tensor(_rgb64(row)).reshape(-1), None)]
+
+
+TENSOR_OR_ERROR_SCHEMA = T.StructType([
+    T.StructField("file_id", T.LongType()), T.StructField("split", T.StringType()),
+    T.StructField("path", T.StringType()), T.StructField("tensor", T.ArrayType(T.FloatType())),
+    T.StructField("error", T.StringType()),
+])
+
+
 def resized_means(row: dict) -> list[tuple]:
     means = _rgb64(row).reshape(-1, 3).mean(axis=0)
     return [(row["file_id"], float(means[0]), float(means[1]), float(means[2]))]

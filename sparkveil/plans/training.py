@@ -29,9 +29,10 @@ def training_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _decoded_training(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _decoded_training(spark: SparkSession, data_dir: str, with_pixels: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Decoded training files, split into readable and unreadable ones, with ``split`` and ``path``."""
     files = training_files(read_table(spark, data_dir, PHOTOS))
-    decoded = decode_photos(files).join(files.select("file_id", "split", "path"), "file_id")
+    decoded = decode_photos(files, with_pixels, carry=("split", "path"))
     return decoded.where(F.col("status") == "ok"), decoded.where(F.col("status") != "ok")
 
 
@@ -40,15 +41,22 @@ def build_gan_training_set(
 ) -> DataFrame:
     """Normalized 64 x 64 RGB tensors of the train and val folders, written by split.
 
-    Undecodable files go to a quarantine table with their path; the epoch batch
-    assignment is written as a separate table.  Returns the written tensors.
+    Each file is decoded once: one Arrow pass gives a tensor or an error per file, and that
+    result is checkpointed and then split. Undecodable files go to a quarantine table with
+    their path, and the epoch batch assignment is written as a separate table. Returns the
+    written tensors.
     """
-    ok, bad = _decoded_training(spark, data_dir)
+    files = training_files(read_table(spark, data_dir, PHOTOS))
+    decoded = decode_photos(files, carry=("split", "path"))
+    results = map_images(decoded, ops.tensor_or_error, ops.TENSOR_OR_ERROR_SCHEMA).checkpoint(eager=True)
     root = out_dir or job_dir(spark, "gan_training_set")
-    tensors = ops.to_tensors(ok.select("file_id", "split", "width", "height", "data")).checkpoint(eager=True)
+    good = results.where(F.col("error").isNull())
+    tensors = good.select("file_id", "split", "tensor")
     tensors.write.partitionBy("split").parquet(os.path.join(root, "tensors"))
-    bad.select("file_id", "path", "error").write.parquet(os.path.join(root, "quarantine"))
-    batches = ops.epoch_batches(ok.select("file_id", "split", "path"), ops.PROFILES[profile]["batch"], epochs, seed)
+    results.where(F.col("error").isNotNull()).select("file_id", "path", "error").write.parquet(
+        os.path.join(root, "quarantine")
+    )
+    batches = ops.epoch_batches(good.select("file_id", "split", "path"), ops.PROFILES[profile]["batch"], epochs, seed)
     batches.write.partitionBy("split").parquet(os.path.join(root, "batches"))
     return tensors
 

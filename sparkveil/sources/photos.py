@@ -83,7 +83,9 @@ _DECODED_ARROW = pa.schema(
 )
 
 
-def _decode_batches(batches: Iterator[pa.RecordBatch], with_pixels: bool) -> Iterator[pa.RecordBatch]:
+def _decode_batches(
+    batches: Iterator[pa.RecordBatch], with_pixels: bool, carry: list[str], arrow: pa.Schema
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = {name: [] for name in _DECODED_ARROW.names}
         for file_id, content in zip(batch.column("file_id").to_pylist(), batch.column("content").to_pylist()):
@@ -97,18 +99,32 @@ def _decode_batches(batches: Iterator[pa.RecordBatch], with_pixels: bool) -> Ite
                 row = (file_id, "error", None, None, None, None, f"{type(err).__name__}: {err}", None)
             for name, value in zip(_DECODED_ARROW.names, row):
                 out[name].append(value)
-        yield pa.RecordBatch.from_pydict(out, schema=_DECODED_ARROW)
+        columns = [pa.array(out[name], type=_DECODED_ARROW.field(name).type) for name in _DECODED_ARROW.names]
+        yield pa.RecordBatch.from_arrays(columns + [batch.column(c) for c in carry], schema=arrow)
 
 
-def decode_photos(files: DataFrame, with_pixels: bool = True) -> DataFrame:
+def decode_photos(files: DataFrame, with_pixels: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
     """Decode ``(file_id, content)`` rows: status, format, size, stored channels, BGR bytes.
 
     ``with_pixels=False`` validates and measures files without shipping their pixels back.
+    ``carry`` names string or long columns passed through beside the result, so callers
+    never join decoded pixels back to their listing.
     """
+    carry = list(carry)
+    kinds = {T.StringType: pa.string(), T.LongType: pa.int64(), T.IntegerType: pa.int32()}
+    extra_arrow = []
+    for c in carry:
+        t = files.schema[c].dataType
+        arrow_type = next((a for cls, a in kinds.items() if isinstance(t, cls)), None)
+        if arrow_type is None:
+            raise TypeError(f"cannot carry column {c!r} of type {t.simpleString()}")
+        extra_arrow.append(pa.field(c, arrow_type))
+    arrow = pa.schema(list(_DECODED_ARROW) + extra_arrow)
+    schema = T.StructType(DECODED_SCHEMA.fields + [files.schema[c] for c in carry])
 
     def run(batches):
-        return _decode_batches(batches, with_pixels)
+        return _decode_batches(batches, with_pixels, carry, arrow)
 
     from sparkveil.operators.photos import spread
 
-    return spread(files.select("file_id", "content")).mapInArrow(run, DECODED_SCHEMA)
+    return spread(files.select("file_id", "content", *carry)).mapInArrow(run, schema)
