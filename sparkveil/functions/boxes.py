@@ -2,7 +2,7 @@
 
 Detectors report boxes in three layouts (stored in ``coords``):
 
-* ``haar``:  x, y, w, h;
+* ``haar`` (and ``skin``, the built-in colour-rule detector):  x, y, w, h;
 * ``mtcnn``: float corners x1, y1, x2, y2, each truncated toward zero first;
 * ``hog``:   top, right, bottom, left.
 
@@ -30,7 +30,7 @@ def box_xywh(detector: Column | None = None) -> Column:
     x1, y1, x2, y2 = (_trunc(_c(i)) for i in range(4))
     top, right, bottom, left = (_trunc(_c(i)) for i in range(4))
     return (
-        F.when(det == "haar", F.struct(x1.alias("x"), y1.alias("y"), x2.alias("w"), y2.alias("h")))
+        F.when(det.isin("haar", "skin"), F.struct(x1.alias("x"), y1.alias("y"), x2.alias("w"), y2.alias("h")))
         .when(det == "mtcnn", F.struct(x1.alias("x"), y1.alias("y"), (x2 - x1).alias("w"), (y2 - y1).alias("h")))
         .when(
             det == "hog",
