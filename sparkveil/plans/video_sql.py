@@ -43,3 +43,14 @@ SELECT clip_id, count(*) AS frames, count(*) FILTER (WHERE delay > 60) AS late_f
   list_sort(list(delay))[CAST((count(*) + 1) // 2 AS BIGINT)] AS median_delay_s
 FROM k GROUP BY clip_id
 """
+
+SEQUENCE_CLIP_FRAMES_SQL = f"""
+WITH {_STOPS},
+f AS (SELECT DISTINCT clip_id, frame_no, captured_at, data FROM clip_frames)
+SELECT f.clip_id, f.frame_no, f.captured_at, CAST(octet_length(f.data) AS BIGINT) AS bytes,
+  CAST(list_sum(list_transform(range(octet_length(f.data)),
+       lambda i: CAST('0x' || substr(hex(f.data), CAST(2 * i + 1 AS INTEGER), 2) AS INTEGER) * (i + 1))) AS BIGINT)
+    AS checksum
+FROM f JOIN stop s ON s.clip_id = f.clip_id
+WHERE f.frame_no >= 0 AND f.frame_no < s.first_stop
+"""
