@@ -54,3 +54,33 @@ SELECT f.clip_id, f.frame_no, f.captured_at, CAST(octet_length(f.data) AS BIGINT
 FROM f JOIN stop s ON s.clip_id = f.clip_id
 WHERE f.frame_no >= 0 AND f.frame_no < s.first_stop
 """
+
+FRAME_FACE_AUDIT_SQL = """
+WITH k AS (SELECT clip_id, frame_no, bool_or(octet_length(data) = 0) AS empty FROM clip_frames GROUP BY clip_id, frame_no),
+m AS (SELECT clip_id, max(frame_no) AS max_frame FROM k GROUP BY clip_id),
+g AS (SELECT clip_id, unnest(range(0, max_frame + 2)) AS x FROM m),
+stop AS (SELECT g.clip_id, min(g.x) AS first_stop FROM g
+         WHERE NOT EXISTS (SELECT 1 FROM k WHERE k.clip_id = g.clip_id AND k.frame_no = g.x AND NOT k.empty)
+         GROUP BY g.clip_id),
+bx AS (SELECT b.clip_id, b.frame_no, c.width AS wd, c.height AS ht,
+         CASE b.detector WHEN 'hog' THEN trunc(b.coords[4]) WHEN 'haar' THEN trunc(b.coords[1])
+                         WHEN 'mtcnn' THEN trunc(b.coords[1]) END AS x,
+         CASE b.detector WHEN 'hog' THEN trunc(b.coords[1]) WHEN 'haar' THEN trunc(b.coords[2])
+                         WHEN 'mtcnn' THEN trunc(b.coords[2]) END AS y,
+         CASE b.detector WHEN 'haar' THEN trunc(b.coords[3]) WHEN 'mtcnn' THEN trunc(b.coords[3]) - trunc(b.coords[1])
+                         WHEN 'hog' THEN trunc(b.coords[2]) - trunc(b.coords[4]) END AS w,
+         CASE b.detector WHEN 'haar' THEN trunc(b.coords[4]) WHEN 'mtcnn' THEN trunc(b.coords[4]) - trunc(b.coords[2])
+                         WHEN 'hog' THEN trunc(b.coords[3]) - trunc(b.coords[1]) END AS h
+       FROM face_boxes b JOIN clips c ON c.clip_id = b.clip_id),
+faced AS (SELECT DISTINCT clip_id, frame_no FROM bx
+          WHERE least(wd, x + w) - greatest(0, x) > 0 AND least(ht, y + h) - greatest(0, y) > 0),
+fl AS (SELECT k.clip_id, k.frame_no,
+         EXISTS (SELECT 1 FROM faced f WHERE f.clip_id = k.clip_id AND f.frame_no = k.frame_no) AS has_face
+       FROM k JOIN stop s ON s.clip_id = k.clip_id WHERE k.frame_no < s.first_stop),
+gaps AS (SELECT clip_id, frame_no - lag(frame_no) OVER (PARTITION BY clip_id ORDER BY frame_no) - 1 AS gap
+         FROM fl WHERE has_face)
+SELECT fl.clip_id, count(*) AS frames, count(*) FILTER (WHERE fl.has_face) AS frames_with_faces,
+  CAST(coalesce((SELECT sum(gap) FROM gaps WHERE gaps.clip_id = fl.clip_id), 0) AS BIGINT) AS gap_frames,
+  CAST(coalesce((SELECT max(gap) FROM gaps WHERE gaps.clip_id = fl.clip_id), 0) AS BIGINT) AS longest_gap
+FROM fl GROUP BY fl.clip_id
+"""

@@ -20,6 +20,7 @@ CASES = [
     (video.probe_clips, video_sql.PROBE_CLIPS_SQL),
     (video.clip_frame_gaps, video_sql.CLIP_FRAME_GAPS_SQL),
     (video.sequence_clip_frames, video_sql.SEQUENCE_CLIP_FRAMES_SQL),
+    (video.frame_face_audit, video_sql.FRAME_FACE_AUDIT_SQL),
     (video.write_clip_videos, video_sql.WRITE_CLIP_VIDEOS_SQL),
     (video.late_frame_report, video_sql.LATE_FRAME_REPORT_SQL),
     (uploads.latest_upload_per_path, uploads_sql.LATEST_UPLOAD_PER_PATH_SQL),
