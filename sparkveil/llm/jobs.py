@@ -9,10 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkveil.llm.decontamination import benchmark_matches
+from sparkveil.llm.embedding_join import near_duplicate_vectors
 from sparkveil.llm.mixing import mix_sources
+from sparkveil.llm.page_text import main_texts
+from sparkveil.llm.personal_data import KINDS, find_personal_data
 from sparkveil.llm.quality import quality_scores
 from sparkveil.llm.secret_scan import BASE_KINDS, PATTERNS, with_secrets
 from sparkveil.llm.simhash import simhash_components
+from sparkveil.llm.url_filter import judge_urls
 from sparkveil.tables import read_table
 
 
@@ -53,3 +57,35 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training mix as ``doc_id, source, pass, mix_order``, with no source used more than twice."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
     return mix_sources(docs, max_repeats=2.0).drop("text")
+
+
+#: Host, path and verdict of each rule that pages are judged by.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of links at a cosine of 0.95 or more, its group, and whether it stands for the group."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.95)
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's host and path, the rule that decides, and whether the page is allowed."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, with its length."""
+    texts = main_texts(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of each document: counts by form, a digest of those spans, and all spans."""
+    found = find_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    base = F.filter("spans", lambda s: s.kind < 4)
+    count = lambda kind: F.size(F.filter("spans", lambda s: s.kind == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *map(count, KINDS), F.sha2(span_text(base, list(KINDS)), 256).alias("base_sha256"), span_text(F.col("spans"), list(KINDS)).alias("spans")
+    )
