@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from sparkveil.llm.groups import ready
 
-#: Feature selection: most features of a view, and the least score of the two-proportion test.
-MOST_FEATURES, LEAST_SCORE = 400, 4.5
+#: Feature selection: fewest documents, most features of a view, and the least score of the two-proportion test.
+FEWEST, MOST_FEATURES, LEAST_SCORE = 5, 400, 4.5
 #: Edges that turn a share into one of a few levels.
 SHARE_LEVELS = np.array([0.0005, 0.002, 0.005, 0.01, 0.02, 0.04, 0.08, 0.15, 0.3, 0.5, 0.7, 0.9])
 LETTERS = np.array([chr(b).isalnum() or b >= 128 or chr(b) in " \n\t.,;:'\"-()" for b in range(256)])
@@ -89,6 +89,12 @@ class View:
     weights: np.ndarray
     bias: float
 
+    def all_weights(self, codes: np.ndarray) -> np.ndarray:
+        """The weight of each of the given codes, which include the view's own."""
+        weights = np.zeros(len(codes))
+        weights[np.searchsorted(codes, self.codes)] = self.weights
+        return weights
+
     def logits(self, rows: np.ndarray, codes: np.ndarray, count: int) -> np.ndarray:
         if not len(self.codes):
             return np.full(count, self.bias)
@@ -99,42 +105,72 @@ class View:
 
 def _logistic(x: np.ndarray, y: np.ndarray, ridge: float) -> np.ndarray:
     """Weights of a ridge logistic regression, by Newton steps; the last one is the bias, which has no penalty."""
-    x = np.column_stack([x, np.ones(len(x))])
+    x = np.column_stack([x, np.ones(len(x), x.dtype)])
     penalty = np.append(np.full(x.shape[1] - 1, ridge), 1e-6)
     w = np.zeros(x.shape[1])
     for _ in range(25):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(penalty), x.T @ (p - y) + penalty * w)
+        step = np.linalg.solve((x * (p * (1 - p))[:, None].astype(x.dtype)).T @ x + np.diag(penalty), x.T @ (p - y) + penalty * w)
         w -= step * min(1, 3 / max(np.abs(step).max(), 1e-9))
         if np.abs(step).max() < 1e-4:
             break
     return w
 
 
-def fit_view(rows: np.ndarray, codes: np.ndarray, labels: np.ndarray, ridge: float = 1.0) -> View:
+@dataclass
+class Seen:
+    """One view of the sampled documents: the codes seen in several of them, and which document has which."""
+
+    codes: np.ndarray
+    rows: np.ndarray
+    places: np.ndarray
+
+    def total(self, per_code: np.ndarray, count: int) -> np.ndarray:
+        """For each document, the sum over its codes."""
+        return np.bincount(self.rows, per_code[self.places], count)
+
+
+def see(lists: pa.ChunkedArray) -> Seen:
+    """The sampled documents' codes, without those too rare to learn from; built piece by piece to stay small."""
+    codes, counts = np.unique(np.concatenate([np.zeros(0, np.int32), *(c.flatten().to_numpy() for c in lists.chunks)]).view(np.uint32), return_counts=True)
+    codes = codes[counts >= FEWEST]
+    rows, places, first = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)], 0
+    for chunk in lists.chunks:
+        for at in range(0, len(chunk), 1000):
+            part = chunk.slice(at, 1000)
+            own = part.flatten().to_numpy().view(np.uint32)
+            place = np.minimum(np.searchsorted(codes, own), max(0, len(codes) - 1))
+            known = codes[place] == own if len(codes) else np.zeros(len(own), bool)
+            row = np.repeat(np.arange(first, first + len(part), dtype=np.int32), pc.list_value_length(part).to_numpy())
+            rows.append(row[known])
+            places.append(place[known].astype(np.int32))
+            first += len(part)
+    return Seen(codes, np.concatenate(rows), np.concatenate(places))
+
+
+def fit_view(seen: Seen, labels: np.ndarray, ridge: float = 1.0) -> View:
     """Fit a view on documents labelled 0 or 1, or nan where they are not to be used."""
     use = ~np.isnan(labels)
     total, positive = use.sum(), np.nansum(labels)
     rate = (positive + 0.5) / (total + 1)
-    if positive < 5 or total - positive < 5:
+    if positive < FEWEST or total - positive < FEWEST:
         return View(np.zeros(0, np.uint32), np.zeros(0), float(np.log(rate / (1 - rate))))
-    mine = use[rows]
-    rows, codes = rows[mine], codes[mine]
-    names, place, seen = np.unique(codes, return_inverse=True, return_counts=True)
-    hits = np.bincount(place, labels[rows], len(names))
-    score = np.abs(hits - seen * rate) / np.sqrt(np.maximum(seen * rate * (1 - rate) * (1 - seen / total), 1e-9) + 0.5)
-    score[seen < 5] = 0
+    with_code = np.bincount(seen.places, use[seen.rows], len(seen.codes))
+    hits = np.bincount(seen.places, np.nan_to_num(labels)[seen.rows], len(seen.codes))
+    score = np.abs(hits - with_code * rate) / np.sqrt(np.maximum(with_code * rate * (1 - rate) * (1 - with_code / total), 1e-9) + 0.5)
+    score[with_code < FEWEST] = 0
     best = np.sort(np.argsort(-score, kind="stable")[: min(MOST_FEATURES, int((score >= LEAST_SCORE).sum()))])
-    column = np.full(len(names), -1)
+    column = np.full(len(seen.codes), -1)
     column[best] = np.arange(len(best))
-    kept = column[place] >= 0
-    x = np.zeros((len(labels), len(best)), np.float32)
-    x[rows[kept], column[place[kept]]] = 1
-    w = _logistic(x[use], labels[use], ridge)
-    return View(names[best], w[:-1], float(w[-1]))
+    line = np.cumsum(use) - 1
+    kept = (column[seen.places] >= 0) & use[seen.rows]
+    x = np.zeros((total, len(best)), np.float32)
+    x[line[seen.rows[kept]], column[seen.places[kept]]] = 1
+    w = _logistic(x, labels[use], ridge)
+    return View(seen.codes[best], w[:-1], float(w[-1]))
 
 
-def co_train(views: dict[str, tuple[np.ndarray, np.ndarray]], labels: np.ndarray, rounds: int, sure: float) -> tuple[dict[str, View], np.ndarray]:
+def co_train(views: dict[str, Seen], labels: np.ndarray, rounds: int, sure: float) -> tuple[dict[str, View], np.ndarray]:
     """Fit both views with exchanged pseudo-labels, and the weights that combine their logits.
 
     ``labels`` is nan for unlabelled documents.  Every fifth labelled document only calibrates.
@@ -146,14 +182,15 @@ def co_train(views: dict[str, tuple[np.ndarray, np.ndarray]], labels: np.ndarray
     pool = np.isnan(labels)
     lent = {name: base for name in views}
     for _ in range(rounds + 1):
-        fitted = {name: fit_view(*views[name], lent[name]) for name in views}
+        fitted = {name: fit_view(views[name], lent[name]) for name in views}
+        logits = {name: fitted[name].bias + views[name].total(fitted[name].all_weights(views[name].codes), len(labels)) for name in views}
         lent = {}
         for name, other in zip(views, reversed(list(views))):
-            chance = 1 / (1 + np.exp(-fitted[other].logits(*views[other], len(labels))))
+            chance = 1 / (1 + np.exp(-np.clip(logits[other], -30, 30)))
             lent[name] = np.where(pool & (chance >= sure), 1.0, np.where(pool & (chance <= 1 - sure), 0.0, base))
-    logits = np.column_stack([fitted[n].logits(*views[n], len(labels)) for n in views])
+    both = np.column_stack(list(logits.values()))
     if len(apart) and 0 < labels[apart].sum() < len(apart):
-        return fitted, _logistic(np.clip(logits[apart], -12, 12), labels[apart], 0.1)
+        return fitted, _logistic(np.clip(both[apart], -12, 12), labels[apart], 0.1)
     return fitted, np.array([0.5, 0.5, 0.0])
 
 
@@ -162,13 +199,13 @@ def _sampled(id_col: str, rows: int, total: int) -> Column:
 
 
 def quality_scores(
-    docs: DataFrame, labels: DataFrame, labelled_rows: int = 16_000, pool_rows: int = 8_000, rounds: int = 2, sure: float = 0.97
+    docs: DataFrame, labels: DataFrame, labelled_rows: int = 16_000, pool_rows: int = 8_000, rounds: int = 2, sure: float = 0.97, reject: float = 0.8
 ) -> DataFrame:
     """One row per row of ``docs``: ``doc_id, low_quality, toxic`` (probabilities), ``quality`` and ``keep``.
 
     ``labels`` has ``doc_id``, ``quality`` (0 or 1) and ``toxic`` (0 or 1), each possibly null.
     ``quality`` is the probability that a document is neither poor nor toxic; ``keep`` is false if
-    either fault is more likely than not.  Null columns count as values of their own, and a null or
+    either fault has a chance of at least ``reject``, so doubtful documents stay.  Null columns count as values of their own, and a null or
     empty text has no words.  Without enough labels of both kinds all documents get the same
     probability.  Conflicting labels of one document count as its average, rounded.
     """
@@ -194,17 +231,10 @@ def quality_scores(
 
     ready(docs)
     rows = drawn.mapInArrow(extract, "doc_id long, low_quality double, toxic double, text array<int>, page array<int>").toArrow()
-    rows = rows.sort_by("doc_id").combine_chunks()
-    views = {}
-    for name in ("text", "page"):
-        column = rows[name].combine_chunks() if rows.num_rows else pa.array([], pa.list_(pa.int32()))
-        column = pa.concat_arrays(column.chunks) if isinstance(column, pa.ChunkedArray) else column
-        lengths = pc.list_value_length(column).to_numpy(zero_copy_only=False).astype(np.int64)
-        views[name] = np.repeat(np.arange(len(lengths)), lengths), column.flatten().to_numpy().view(np.uint32)
-    targets = [
-        co_train(views, rows[target].to_numpy().astype(float), rounds, sure)
-        for target in ("low_quality", "toxic")
-    ]
+    views = {name: see(rows[name]) for name in ("text", "page")}
+    known = {name: rows[name].to_numpy().astype(float) for name in ("low_quality", "toxic")}
+    del rows
+    targets = [co_train(views, labels, rounds, sure) for labels in known.values()]
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -217,7 +247,7 @@ def quality_scores(
 
     scored = docs.mapInArrow(score, "doc_id long, low_quality double, toxic double")
     return scored.withColumn("quality", (1 - F.col("low_quality")) * (1 - F.col("toxic"))).withColumn(
-        "keep", (F.col("low_quality") < 0.5) & (F.col("toxic") < 0.5)
+        "keep", (F.col("low_quality") < reject) & (F.col("toxic") < reject)
     )
 
 
