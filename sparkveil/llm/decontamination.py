@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkveil.llm.groups import ready
+from sparkveil.llm.groups import pieces, ready, stored
 
 #: Words of a passage in the matrix that is decomposed, and between the starts of two windows.
 PASSAGE_WORDS, STEP_WORDS = 32, 4
@@ -38,13 +38,14 @@ class Rules:
     """When a window counts as holding an item.
 
     ``covered``: least share of a candidate's words that occur in the benchmark at all.
-    ``cosine``: least latent similarity of a candidate.  ``common``: least share of the item's
+    ``cosine``: least latent similarity of a candidate; less by half a step's share of short items,
+    whose windows miss some words at one end.  ``common``: least share of the item's
     words, in order, in the passage.  ``paraphrase``: the lower share that is enough if the passage
     also holds the item's whole answer, of at least ``answer_words`` words.
     """
 
     covered: float = 0.65
-    cosine: float = 0.8
+    cosine: float = 0.84
     common: float = 0.75
     paraphrase: float = 0.6
     answer_words: int = 3
@@ -105,7 +106,7 @@ def latent_terms(docs: DataFrame, terms: pa.Array, text_col: str = "text", seed:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rng = np.random.default_rng(seed)
         sketch, holding = np.zeros(SKETCH_ROWS * size), np.zeros(size)
-        for batch in batches:
+        for batch in pieces(batches, text_col):
             ids, _ = _word_ids(batch.column(0), terms, PASSAGE_WORDS)
             passages = len(ids) // PASSAGE_WORDS
             row, sign = rng.integers(0, SKETCH_ROWS, passages), rng.choice([-1.0, 1.0], passages)
@@ -170,6 +171,7 @@ def _search(docs: DataFrame, items: list[tuple[int, str, str]], rules: Rules, id
     words, answers = id_lists(texts), id_lists(pa.array([answer for _, _, answer in items], pa.string()))
     # Items are compared with windows of about their own length.
     spans = np.array([max(1, round(len(w) / STEP_WORDS)) for w in words])
+    least = rules.cosine * (1 - STEP_WORDS / 2 / np.maximum([len(w) for w in words], STEP_WORDS))
     latent = _unit(np.array([vectors[w].sum(axis=0) for w in words])).astype(np.float32)
     places, answer_places = [_places(w) for w in words], [_places(w) for w in answers]
     by_span = {int(s): np.flatnonzero(spans == s) for s in np.unique(spans)}
@@ -185,29 +187,28 @@ def _search(docs: DataFrame, items: list[tuple[int, str, str]], rules: Rules, id
         return found if common_length(answer_places[k], len(answer), passage) == len(answer) else 0.0
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch, best = whole.slice(at, 500), {}
-                ids, offsets = _word_ids(batch.column(1), terms, STEP_WORDS)
-                for span, begin, windows in _windows(ids, by_span, vectors, rules.covered):
-                    near = windows @ latent[by_span[span]].T >= rules.cosine
-                    window, item = np.nonzero(near)
-                    first = begin[window] * STEP_WORDS
-                    doc = np.searchsorted(offsets, first, side="right") - 1
-                    for d, f, k in zip(doc.tolist(), first.tolist(), by_span[span][item].tolist()):
-                        a = max(int(offsets[d]), f - STEP_WORDS)
-                        b = min(int(offsets[d + 1]), f + len(words[k]) + STEP_WORDS)
-                        found = share(ids[a:b].tolist(), k)
-                        if found > best.get((d, k), (0, 0, 0.0))[2]:
-                            best[d, k] = a - int(offsets[d]), b - a, found
-                yield pa.record_batch(
-                    [
-                        batch.column(0).take(pa.array([d for d, _ in best], pa.int64())),
-                        pa.array([items[k][0] for _, k in best], pa.int64()),
-                        *(pa.array([v[i] for v in best.values()], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.float64()))),
-                    ],
-                    ["doc_id", "item_id", "first_word", "n_words", "common_share"],
-                )
+        for batch in pieces(batches, text_col):
+            best: dict[tuple[int, int], tuple[int, int, float]] = {}
+            ids, offsets = _word_ids(batch.column(1), terms, STEP_WORDS)
+            for span, begin, windows in _windows(ids, by_span, vectors, rules.covered):
+                near = windows @ latent[by_span[span]].T >= least[by_span[span]]
+                window, item = np.nonzero(near)
+                first = begin[window] * STEP_WORDS
+                doc = np.searchsorted(offsets, first, side="right") - 1
+                for d, f, k in zip(doc.tolist(), first.tolist(), by_span[span][item].tolist()):
+                    a = max(int(offsets[d]), f - STEP_WORDS)
+                    b = min(int(offsets[d + 1]), f + len(words[k]) + STEP_WORDS)
+                    found = share(ids[a:b].tolist(), k)
+                    if found > best.get((d, k), (0, 0, 0.0))[2]:
+                        best[d, k] = a - int(offsets[d]), b - a, found
+            yield pa.record_batch(
+                [
+                    batch.column(0).take(pa.array([d for d, _ in best], pa.int64())),
+                    pa.array([items[k][0] for _, k in best], pa.int64()),
+                    *(pa.array([v[i] for v in best.values()], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.float64()))),
+                ],
+                ["doc_id", "item_id", "first_word", "n_words", "common_share"],
+            )
 
     return docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(
         run, "doc_id long, item_id long, first_word long, n_words long, common_share double"
@@ -242,4 +243,4 @@ def benchmark_matches(
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, rules: Rules | None = None) -> DataFrame:
     """``docs`` without those that hold a benchmark item."""
     leaked = benchmark_matches(docs, benchmark, rules).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(stored(leaked, "leaked"), "doc_id", "left_anti").select(docs.columns)

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,6 +56,17 @@ def split_large_groups(rows: DataFrame, group: str, member: str, limit: int) ->
     )
 
 
+def pieces(batches: Iterable[pa.RecordBatch], text: str, size: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """The batches cut so that the texts in column ``text`` add up to about ``size`` bytes at most; no text is cut."""
+    for batch in batches:
+        ends = np.cumsum(pa.compute.fill_null(pa.compute.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        at = 0
+        while at < len(ends):
+            end = max(at + 1, int(np.searchsorted(ends, size + (ends[at - 1] if at else 0), side="right")))
+            yield batch.slice(at, end - at)
+            at = end
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int = 20_000) -> Iterator[pa.Table]:
     """Tables of about ``rows`` rows that never cut a group, from batches sorted by ``key``."""
     held: list[pa.RecordBatch] = []

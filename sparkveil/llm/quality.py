@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkveil.llm.groups import ready
+from sparkveil.llm.groups import pieces, ready, stored
 
 #: Feature selection: fewest documents, most features of a view, and the least score of the two-proportion test.
 FEWEST, MOST_FEATURES, LEAST_SCORE = 5, 400, 4.5
@@ -220,7 +220,7 @@ def quality_scores(
     )
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches, "text"):
             found = features(*(batch.column(c) for c in ("text", "source", "lang")))
             lists = []
             for rows, codes in found.values():
@@ -237,7 +237,7 @@ def quality_scores(
     targets = [co_train(views, labels, rounds, sure) for labels in known.values()]
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches, "text"):
             found = features(*(batch.column(c) for c in ("text", "source", "lang")))
             chances = []
             for fitted, mix in targets:
@@ -254,4 +254,4 @@ def quality_scores(
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without those that the classifier rejects; rows without a ``doc_id`` stay."""
     rejected = quality_scores(docs, labels).where("not keep").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(stored(rejected, "rejected"), "doc_id", "left_anti").select(docs.columns)

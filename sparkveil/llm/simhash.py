@@ -170,4 +170,4 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 4, max_bits: int =
     """
     groups = simhash_components(docs, shingle_words, max_bits)
     dropped = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(stored(dropped, "near_copies"), "doc_id", "left_anti").select(docs.columns)
