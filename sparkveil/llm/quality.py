@@ -199,7 +199,7 @@ def _sampled(id_col: str, rows: int, total: int) -> Column:
 
 
 def quality_scores(
-    docs: DataFrame, labels: DataFrame, labelled_rows: int = 16_000, pool_rows: int = 8_000, rounds: int = 2, sure: float = 0.97, reject: float = 0.8
+    docs: DataFrame, labels: DataFrame, labelled_rows: int = 16_000, pool_rows: int = 8_000, rounds: int = 2, sure: float = 0.97, reject: float = 0.6
 ) -> DataFrame:
     """One row per row of ``docs``: ``doc_id, low_quality, toxic`` (probabilities), ``quality`` and ``keep``.
 
