@@ -10,10 +10,13 @@ inference, rejection) is done with Spark expressions on the records it yields.
 from __future__ import annotations
 
 import csv
+import re
 from collections.abc import Iterator
 
 BOM = "﻿"
 
+LONE_RETURN = re.compile(r"\r(?!\n)")
+
 #: The 19 missing-value spellings of a default pandas CSV load.
 NA_TOKENS = (
     "", "NA", "N/A", "n/a", "#NA", "#N/A", "#N/A N/A", "<NA>", "NULL", "null", "None",
@@ -42,11 +45,20 @@ def split_records(content: str | None) -> Iterator[tuple[str, int, int, list[str
     text = content or ""
     if text.startswith(BOM):
         text = text[len(BOM) :]
+    # A field may be as long as the file.
+    csv.field_size_limit(max(csv.field_size_limit(), len(text) + 1))
+    # A carriage return without a line feed is data, which the reader would refuse: a character that the text lacks stands in.
+    stand_in = ""
+    if LONE_RETURN.search(text):
+        stand_in = next(c for c in map(chr, range(0xE000, 0x110000)) if c not in text)
+        text = LONE_RETURN.sub(stand_in, text)
     reader = csv.reader(_physical_lines(text), delimiter=",", quotechar='"', doublequote=True, strict=False)
     record_no = 0
     consumed = 0
     seen_header = False
     for fields in reader:
+        if stand_in:
+            fields = [field.replace(stand_in, "\r") for field in fields]
         line_no = consumed + 1
         consumed = reader.line_num
         if not fields:

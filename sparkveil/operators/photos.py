@@ -55,7 +55,7 @@ def kept_box_arrays(boxes: DataFrame) -> DataFrame:
 def route(decoded: DataFrame, box_arrays: DataFrame) -> DataFrame:
     """``status`` ok / no_face / error and ``faces`` for each decoded file."""
     joined = decoded.join(box_arrays, "file_id", "left")
-    faces = F.coalesce(F.size("boxes"), F.lit(0)).cast("int")
+    faces = F.coalesce(F.array_size("boxes"), F.lit(0)).cast("int")
     status = F.when(F.col("status") != "ok", "error").when(faces == 0, "no_face").otherwise("ok")
     return joined.withColumn("faces", F.when(F.col("status") == "ok", faces).otherwise(F.lit(0))).withColumn(
         "status", status

@@ -114,7 +114,8 @@ def ordered_positions(df: DataFrame, groups: list[str], order: list[str], slices
     offset within its group.
     """
     n = slices or max(df.sparkSession.sparkContext.defaultParallelism, 1)
-    ranged = df.repartitionByRange(n, *groups, *order).withColumn("_slice", F.spark_partition_id())
+    # Written once: a second evaluation could cut the slices elsewhere.
+    ranged = df.repartitionByRange(n, *groups, *order).withColumn("_slice", F.spark_partition_id()).checkpoint()
     counts = ranged.groupBy(*groups, "_slice").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset", F.sum("_n").over(Window.partitionBy(*groups).orderBy("_slice")) - F.col("_n")

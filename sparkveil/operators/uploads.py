@@ -101,8 +101,11 @@ def raw_cells(records: DataFrame, shapes: DataFrame, names: DataFrame) -> DataFr
     return cells.withColumn("value", value)
 
 
-def infer_types(cells: DataFrame) -> DataFrame:
-    """Column types a default pandas load infers from the cells, with null counts."""
+def infer_types(cells: DataFrame, shapes: DataFrame, names: DataFrame) -> DataFrame:
+    """Column types a default pandas load infers from the cells, with null counts.
+
+    Every column of an accepted file has a row; one without any cells counts as all null.
+    """
     v = F.col("value")
     present = v.isNotNull()
     agg = cells.groupBy("upload_id", "column_name").agg(
@@ -112,6 +115,9 @@ def infer_types(cells: DataFrame) -> DataFrame:
         F.count_if(present & (~v.rlike(_INT) | v.try_cast("bigint").isNull())).alias("_not_int"),
         F.count_if(present & ~v.rlike(_FLOAT)).alias("_not_float"),
     )
+    accepted = shapes.where(F.col("status") == "accepted").select("upload_id")
+    columns = names.join(accepted, "upload_id").select("upload_id", F.col("final_name").alias("column_name")).distinct()
+    agg = columns.join(agg, ["upload_id", "column_name"], "left").na.fill(0)
     all_null = F.col("_values") == 0
     kind = (
         F.when(all_null, "double")

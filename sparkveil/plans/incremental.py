@@ -1,15 +1,15 @@
 """Incremental re-release of the anonymized roster.
 
-Each run releases the roster rows updated after the previous run's high-water mark: it
-writes them as a new committed delta folder, then commits the new mark.  The released
-table is, per ``record_id``, its row from the newest delta; rows released earlier and
-unchanged are never rewritten.  If a run fails after its delta but before its mark, the
-rerun writes the same rows again and the table is unchanged.
+Each run releases the roster rows updated after the previous run's high-water mark: it writes them
+as a delta folder of its own, then commits a mark that names this delta.  Only named deltas count.
+A run that fails between the two leaves a delta that no mark names, and the next run releases the
+same rows again.  A run without new rows commits nothing.  The released table is, per
+``record_id``, its row from the newest delta; rows released earlier and unchanged are never rewritten.
 """
 
 from __future__ import annotations
 
-import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,18 +19,12 @@ from sparkveil.operators.anonymize import anonymize
 from sparkveil.operators.policy import column_catalog, effective_policy, policy_for
 from sparkveil.sources.batches import committed_paths, read_batches, write_batch_once
 
-MARK_SCHEMA = T.StructType([T.StructField("high_water", T.TimestampNTZType())])
-
-
-def _runs(spark: SparkSession, root: str) -> int:
-    return len(committed_paths(spark, root, "marks"))
+MARK_SCHEMA = T.StructType([T.StructField("high_water", T.TimestampNTZType()), T.StructField("delta", T.StringType())])
 
 
 def high_water(spark: SparkSession, root: str):
     """The committed high-water mark (None before the first run)."""
-    marks = read_batches(spark, root, "marks", MARK_SCHEMA)
-    row = marks.agg(F.max("high_water")).first()
-    return row[0] if row else None
+    return read_batches(spark, root, "marks", MARK_SCHEMA).agg(F.max("high_water")).first()[0]
 
 
 def release_increment(
@@ -43,24 +37,21 @@ def release_increment(
     if until is not None:
         rows = rows.where(F.col("updated_at") <= F.lit(until))
     policy = policy_for(effective_policy(rules, column_catalog(spark, catalog)), table)
-    delta = anonymize(rows, policy, salt).checkpoint(eager=True)
-    run = _runs(spark, root)
-    write_batch_once(delta, root, "deltas", run)
-    new_mark = delta.agg(F.max("updated_at")).first()[0]
-    if new_mark is not None or mark is None:
-        marks = spark.createDataFrame([(new_mark if new_mark is not None else mark,)], MARK_SCHEMA)
-        write_batch_once(marks, root, "marks", run)
-    return delta.count()
+    run = len(committed_paths(spark, root, "marks"))
+    delta = f"{root.rstrip('/')}/deltas/{uuid.uuid4().hex}"
+    anonymize(rows, policy, salt).withColumn("_run", F.lit(run)).write.parquet(delta)
+    written, newest = spark.read.parquet(delta).agg(F.count(F.lit(1)), F.max("updated_at")).first()
+    if written and not write_batch_once(spark.createDataFrame([(newest, delta)], MARK_SCHEMA), root, "marks", run):
+        raise RuntimeError(f"another run has released increment {run} meanwhile; run again")
+    return written
 
 
 def released_table(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """Current release: per ``record_id`` the row of the newest delta holding it."""
-    paths = committed_paths(spark, root, "deltas")
-    if not paths:
+    # One path for each run that released rows.
+    deltas = [row.delta for row in read_batches(spark, root, "marks", MARK_SCHEMA).collect()]
+    if not deltas:
         return spark.createDataFrame([], schema)
-    parts = [spark.read.schema(schema).parquet(p).withColumn("_delta", F.lit(i)) for i, p in enumerate(paths)]
-    union = parts[0]
-    for part in parts[1:]:
-        union = union.unionByName(part)
-    newest = F.row_number().over(Window.partitionBy("record_id").orderBy(F.col("_delta").desc()))
-    return union.withColumn("_n", newest).where(F.col("_n") == 1).drop("_n", "_delta")
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField("_run", T.IntegerType())])).parquet(*deltas)
+    newest = F.row_number().over(Window.partitionBy("record_id").orderBy(F.col("_run").desc()))
+    return rows.withColumn("_n", newest).where(F.col("_n") == 1).drop("_n", "_run")

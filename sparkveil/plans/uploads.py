@@ -55,8 +55,9 @@ def ingest_cells(uploads: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Parse uploads into ``(cells, rejects, schemas)`` DataFrames."""
     records = upload_records(uploads)
     shapes = file_shapes(records)
-    cells = raw_cells(records, shapes, header_names(records))
-    return cells, file_rejects(uploads, shapes), infer_types(cells)
+    names = header_names(records)
+    cells = raw_cells(records, shapes, names)
+    return cells, file_rejects(uploads, shapes), infer_types(cells, shapes, names)
 
 
 def ingest_uploaded_csvs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,8 +78,7 @@ def ingest_uploaded_csvs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_upload_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inferred type and null count per accepted upload and column."""
-    _, records = _parsed(spark, data_dir)
-    return infer_types(_cells(records))
+    return ingest_cells(read_table(spark, data_dir, UPLOADS))[2]
 
 
 def upload_null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,8 +95,11 @@ def frame_face_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     faced = _boxes(spark, data_dir).where("kept").select("clip_id", "frame_no").distinct().withColumn("has_face", F.lit(True))
     flags = frames.join(faced, ["clip_id", "frame_no"], "left").withColumn("has_face", F.coalesce("has_face", F.lit(False)))
     counts = flags.groupBy("clip_id").agg(F.count(F.lit(1)).alias("frames"), F.count_if("has_face").alias("frames_with_faces"))
-    return counts.join(ops.gap_runs(flags), "clip_id", "left").select(
-        "clip_id", "frames", "frames_with_faces",
+    clips = read_table(spark, data_dir, CLIPS).select("clip_id")
+    return clips.join(counts, "clip_id", "left").join(ops.gap_runs(flags), "clip_id", "left").select(
+        "clip_id",
+        F.coalesce("frames", F.lit(0)).alias("frames"),
+        F.coalesce("frames_with_faces", F.lit(0)).alias("frames_with_faces"),
         F.coalesce("gap_frames", F.lit(0)).cast("long").alias("gap_frames"),
         F.coalesce("longest_gap", F.lit(0)).cast("long").alias("longest_gap"),
     )

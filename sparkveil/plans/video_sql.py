@@ -79,8 +79,8 @@ fl AS (SELECT k.clip_id, k.frame_no,
        FROM k JOIN stop s ON s.clip_id = k.clip_id WHERE k.frame_no < s.first_stop),
 gaps AS (SELECT clip_id, frame_no - lag(frame_no) OVER (PARTITION BY clip_id ORDER BY frame_no) - 1 AS gap
          FROM fl WHERE has_face)
-SELECT fl.clip_id, count(*) AS frames, count(*) FILTER (WHERE fl.has_face) AS frames_with_faces,
-  CAST(coalesce((SELECT sum(gap) FROM gaps WHERE gaps.clip_id = fl.clip_id), 0) AS BIGINT) AS gap_frames,
-  CAST(coalesce((SELECT max(gap) FROM gaps WHERE gaps.clip_id = fl.clip_id), 0) AS BIGINT) AS longest_gap
-FROM fl GROUP BY fl.clip_id
+SELECT c.clip_id, count(fl.frame_no) AS frames, count(*) FILTER (WHERE fl.has_face) AS frames_with_faces,
+  CAST(coalesce((SELECT sum(gap) FROM gaps WHERE gaps.clip_id = c.clip_id), 0) AS BIGINT) AS gap_frames,
+  CAST(coalesce((SELECT max(gap) FROM gaps WHERE gaps.clip_id = c.clip_id), 0) AS BIGINT) AS longest_gap
+FROM clips c LEFT JOIN fl ON fl.clip_id = c.clip_id GROUP BY c.clip_id
 """

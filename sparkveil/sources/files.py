@@ -55,15 +55,13 @@ def _read_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         contents = []
         for path in batch.column("path").to_pylist():
-            try:
-                if path.startswith("file:"):
-                    fs, inner = local, "/" + path[len("file:"):].lstrip("/")
-                else:
-                    fs, inner = pafs.FileSystem.from_uri(path)
-                with fs.open_input_stream(inner) as fh:
-                    contents.append(fh.read())
-            except Exception:  # not readable from this worker: left empty, reported by decoding
-                contents.append(b"")
+            # A failed read fails the task, so that Spark tries again; it never becomes an empty file.
+            if path.startswith("file:"):
+                fs, inner = local, "/" + path[len("file:"):].lstrip("/")
+            else:
+                fs, inner = pafs.FileSystem.from_uri(path)
+            with fs.open_input_stream(inner) as fh:
+                contents.append(fh.read())
         yield pa.RecordBatch.from_arrays(
             [batch.column(n) for n in batch.schema.names] + [pa.array(contents, pa.binary())],
             names=[*batch.schema.names, "content"],

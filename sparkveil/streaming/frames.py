@@ -1,9 +1,8 @@
 """Blur faces in video frames continuously, each frame once despite repeats and late arrival.
 
-Frames stream in arrival order.  Empty frames are skipped; a repeated ``(clip_id,
-frame_no)`` is dropped by a deduplication keyed on the frame whose state is kept for the
-watermark delay on ``arrived_at`` (repeats are exact copies, so a copy arriving after
-that is behind the watermark and dropped too).  Boxes come from the static detections
+Empty frames are skipped, and a repeated ``(clip_id, frame_no)`` is dropped by a deduplication
+keyed on the frame.  Its state holds the two numbers of every frame seen and is never dropped, so a
+frame comes out however late it arrives; RocksDB keeps that state on disk.  Boxes come from the static detections
 through a stream-static join; the blurred frames are appended by the parquet file sink,
 which is exactly-once across restarts.
 """
@@ -20,17 +19,13 @@ from sparkveil.streaming.common import run_available
 
 
 def blur_stream(
-    spark: SparkSession, stream: DataFrame, boxes: DataFrame, clips: DataFrame, root: str, delay: str = "6 hours"
+    spark: SparkSession, stream: DataFrame, boxes: DataFrame, clips: DataFrame, root: str
 ) -> DataFrame:
     """Run the frame blur over ``stream`` until caught up; return the appended frames."""
     arrays = frame_box_arrays(frame_boxes(boxes, clips))
     frames = (
         stream.where(F.length("data") > 0)
-        # Watermarks need a zoned timestamp; arrival times are wall-clock values.
-        .withColumn("_arrived", F.col("arrived_at").cast("timestamp"))
-        .withWatermark("_arrived", delay)
-        .dropDuplicatesWithinWatermark(["clip_id", "frame_no"])
-        .drop("_arrived")
+        .dropDuplicates(["clip_id", "frame_no"])
         .join(arrays, ["clip_id", "frame_no"], "left")
     )
     out = os.path.join(root, "frames")
