@@ -14,7 +14,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkveil.llm.groups import ready, stored
@@ -98,21 +98,27 @@ def disclosing_words(docs: DataFrame, found: DataFrame, threshold: float) -> Dat
 
     Copies of a text count once.  ``found`` holds what :func:`find_personal_data` saw near entities.
     """
-    near = found.select("text_id", F.explode("near").alias("n")).select("text_id", "n.entity", "n.term").distinct()
+    near = stored(found.select("text_id", F.explode("near").alias("n")).select("text_id", "n.entity", "n.term").distinct(), "near_entities")
+    entities = near.select("entity", "text_id").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
+    beside = near.select("term", "text_id").distinct().groupBy("term").agg(F.count("*").alias("beside"))
     pairs = near.groupBy("entity", "term").agg(F.count("*").alias("both")).where(F.col("both") >= LEAST_TEXTS)
-    pairs = stored(pairs, "near_entities")
+    total = F.lit(float(max(2, found.select("text_id").distinct().count())))
+    information = F.log(total / F.col("with_entity"))
+
+    def discloses(with_term: Column) -> Column:
+        mutual = F.log(total * F.col("both") / (F.col("with_entity") * with_term))
+        return (information > 0) & (mutual >= threshold * information)
+
+    # A word occurs at least where it stands near any entity, which already rules out common words.
+    pairs = stored(pairs.join(entities, "entity").join(beside, "term").where(discloses(F.col("beside"))), "disclosing_pairs")
     if pairs.isEmpty():
         return docs.sparkSession.createDataFrame([], "term string, text_id long")
-    entities = near.select("entity", "text_id").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
     words = docs.select(
         F.xxhash64("text").alias("text_id"), F.explode(F.array_distinct(F.split(F.lower("text"), r"(?U)\W+"))).alias("term")
     )
-    uses = stored(words.join(pairs.select("term").distinct(), "term", "left_semi").distinct(), "term_uses")
+    uses = stored(words.join(stored(pairs.select("term").distinct(), "terms"), "term", "left_semi").distinct(), "term_uses")
     terms = uses.groupBy("term").agg(F.count("*").alias("with_term"))
-    total = F.lit(float(max(2, found.select("text_id").distinct().count())))
-    information = F.log(total / F.col("with_entity"))
-    mutual = F.log(total * F.col("both") / (F.col("with_entity") * F.greatest("with_term", "both")))
-    strong = pairs.join(entities, "entity").join(terms, "term").where((information > 0) & (mutual >= threshold * information))
+    strong = pairs.join(terms, "term").where(discloses(F.greatest("with_term", "both")))
     return uses.join(strong.select("term").distinct(), "term", "left_semi")
 
 
@@ -155,6 +161,7 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.9) -> DataFrame:
     if words.isEmpty():
         return found.select("doc_id", "spans")
     affected = found.join(words, "text_id").select("text_id", "spans", "terms").dropDuplicates(["text_id"])
+    affected = stored(affected, "texts_with_terms")
     located = keyed.join(affected, "text_id").select("doc_id", "text", "terms", "spans").mapInArrow(locate, f"doc_id long, spans {kinds}")
     return found.join(words, "text_id", "left_anti").select("doc_id", "spans").union(located)
 
