@@ -20,6 +20,9 @@ from sparkveil.functions import pixels as px
 from sparkveil.functions.boxes import box_kept, box_xywh, clip_box
 from sparkveil.sources.photos import folder_of, is_earlier_output, is_listed, name_of, output_path
 
+#: Pixel results are handed back to Spark once they reach this size.
+OUTPUT_BYTES = 32_000_000
+
 BOX_STRUCT = "struct<box_id:bigint,x:bigint,y:bigint,w:bigint,h:bigint>"
 
 
@@ -155,11 +158,15 @@ def map_images(df: DataFrame, fn: Callable[[dict], list[tuple]], schema: T.Struc
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = {n: [] for n in names}
-            for row in batch.to_pylist():
-                for result in fn(row):
+            out, size = {n: [] for n in names}, 0
+            for i in range(batch.num_rows):
+                for result in fn(batch.slice(i, 1).to_pylist()[0]):
                     for n, v in zip(names, result):
                         out[n].append(v)
+                        size += v.nbytes if isinstance(v, np.ndarray) else len(v) if isinstance(v, bytes) else 8
+                if size > OUTPUT_BYTES:
+                    yield pa.RecordBatch.from_arrays([_column(out[n], t) for n, t in zip(names, types)], names=names)
+                    out, size = {n: [] for n in names}, 0
             yield pa.RecordBatch.from_arrays([_column(out[n], t) for n, t in zip(names, types)], names=names)
 
     return df.mapInArrow(run, schema)

@@ -6,6 +6,8 @@ guest card, the null key) collapses to one partial row per task before the shuff
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -143,3 +145,17 @@ def token_linkage(left: DataFrame, right: DataFrame, key: str, salt: str, null_t
         token_pairs.alias("token_pairs"),
         (token_pairs - clear_pairs).alias("mismatched_pairs"),
     )
+
+
+def singling_out(df: DataFrame, known: list[str], person: str) -> DataFrame:
+    """Add ``people``, ``group_rows`` and ``singled_out`` for rows alike in the ``known`` columns.
+
+    Nulls are alike, and rows without a ``person`` count as one person.  Rows are first counted per
+    group and person, so a large group reaches the shuffle as a few counts.
+    """
+    per_person = df.groupBy(*known, person).agg(F.count(F.lit(1)).alias("_rows"))
+    groups = per_person.groupBy(*[F.col(c).alias(f"_k_{c}") for c in known]).agg(
+        F.count(F.lit(1)).alias("people"), F.sum("_rows").alias("group_rows")
+    )
+    alike = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in known])
+    return df.join(groups, alike).withColumn("singled_out", F.col("people") == 1).drop(*[f"_k_{c}" for c in known])

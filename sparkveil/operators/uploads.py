@@ -8,10 +8,12 @@ when they are small and splits a file that holds a large share of all records.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sparkveil.functions.csv_records import NA_TOKENS
+from sparkveil.functions.text import apply_method, float_text
 
 _INT = r"^[+-]?[0-9]+$"
 _FLOAT = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|[iI][nN][fF]([iI][nN][iI][tT][yY])?)$"
@@ -105,6 +107,7 @@ def infer_types(cells: DataFrame, shapes: DataFrame, names: DataFrame) -> DataFr
     """Column types a default pandas load infers from the cells, with null counts.
 
     Every column of an accepted file has a row; one without any cells counts as all null.
+    ``only_booleans`` is true where every value is one, also if nulls make the column a string.
     """
     v = F.col("value")
     present = v.isNotNull()
@@ -126,7 +129,57 @@ def infer_types(cells: DataFrame, shapes: DataFrame, names: DataFrame) -> DataFr
         .when(F.col("_not_float") == 0, "double")
         .otherwise("string")
     )
-    return agg.select("upload_id", "column_name", kind.alias("inferred_type"), "nulls")
+    only_booleans = ~all_null & (F.col("_not_bool") == 0)
+    return agg.select(
+        "upload_id", "column_name", kind.alias("inferred_type"), "nulls", only_booleans.alias("only_booleans")
+    )
+
+
+def tool_text(cells: DataFrame, types: DataFrame) -> DataFrame:
+    """Cells with ``value`` as the original tool prints it for its column's inferred type."""
+    v = F.col("value")
+    text = (
+        F.when(F.col("only_booleans"), F.initcap(v))
+        .when(F.col("inferred_type") == "bigint", v.try_cast("bigint").cast("string"))
+        .when(F.col("inferred_type") == "double", float_text(v.try_cast("double")))
+        .otherwise(v)
+    )
+    typed = cells.join(types.drop("nulls"), ["upload_id", "column_name"])
+    return typed.select("upload_id", "row_no", "column_name", text.alias("value"))
+
+
+def mask_cells(cells: DataFrame, methods: dict[str, str], salt: str) -> DataFrame:
+    """Mask the cells of columns named in ``methods`` (lower case).
+
+    Case, outer spaces and the ``.1``, ``.2`` of repeated headers do not keep a column readable.
+    """
+    base = F.lower(F.regexp_replace("column_name", r"(?s)^\s*(.*?)\s*(\.[0-9]+)*\s*$", "$1"))
+    masked = F.col("value")
+    for name, method in methods.items():
+        masked = F.when(base == name, apply_method(F.col("value"), T.StringType(), method, salt)).otherwise(masked)
+    return cells.withColumn("value", masked)
+
+
+def csv_lines(cells: DataFrame, names: DataFrame) -> DataFrame:
+    """``upload_id, row_no, line``: each file's header as row 0, then its rows, as CSV text.
+
+    Every field is quoted but nulls, which are empty.
+    """
+    def quoted(c: Column) -> Column:
+        return F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))
+
+    files = cells.select("upload_id").distinct()
+    header = names.join(files, "upload_id").select(
+        "upload_id", F.lit(0).cast("long").alias("row_no"), "position", quoted(F.col("final_name")).alias("field")
+    )
+    order = names.select("upload_id", "position", F.col("final_name").alias("column_name"))
+    body = cells.join(order, ["upload_id", "column_name"]).select(
+        "upload_id", "row_no", "position", F.coalesce(quoted(F.col("value")), F.lit("")).alias("field")
+    )
+    fields = F.array_sort(F.collect_list(F.struct("position", "field")))
+    return header.unionByName(body).groupBy("upload_id", "row_no").agg(
+        F.array_join(F.transform(fields, lambda f: f["field"]), ",").alias("line")
+    )
 
 
 def null_token_counts(cells: DataFrame) -> DataFrame:

@@ -102,21 +102,44 @@ def blur_frames(frames: DataFrame, ksize: int = 99, sigma: float = 30.0, keep_pi
     return map_images(frames.select("clip_id", "frame_no", "width", "height", "data", "boxes"), run, BLURRED_SCHEMA)
 
 
-def write_clips(frames: DataFrame, path: str, segment_frames: int | None = None) -> None:
-    """Write frames as one ordered file per clip (or per segment of ``segment_frames``).
+@F.pandas_udf(T.LongType())
+def union_area(boxes: pd.Series) -> pd.Series:
+    """Pixels covered by at least one box of each list, worked out on the grid of the boxes' edges."""
+
+    def area(row) -> int:
+        b = np.array([(r["x"], r["y"], r["x"] + r["w"], r["y"] + r["h"]) for r in row], dtype=np.int64).reshape(-1, 4)
+        xs, ys = np.unique(b[:, [0, 2]]), np.unique(b[:, [1, 3]])
+        covered = np.zeros((max(len(ys) - 1, 0), max(len(xs) - 1, 0)), dtype=bool)
+        for x0, y0, x1, y1 in b:
+            covered[np.searchsorted(ys, y0) : np.searchsorted(ys, y1), np.searchsorted(xs, x0) : np.searchsorted(xs, x1)] = True
+        return int(np.diff(ys) @ covered @ np.diff(xs))
+
+    return boxes.map(area)
+
 
-    Frames are hash-partitioned by clip (and segment) and sorted by frame number inside each
-    task, so every clip folder holds its frames in order.
+def fill_gaps(faced: DataFrame, bucket_frames: int = 4096) -> DataFrame:
+    """Boxes for the frames between two frames with faces: those of both neighbours together.
+
+    ``faced`` has ``clip_id, frame_no, boxes`` for the frames with faces.  Each is paired with the next
+    one inside its bucket of frame numbers, or with the first one of the next bucket that has any, so
+    a long clip is never ordered in one task.
     """
-    keys = ["clip_id"]
-    if segment_frames:
-        frames = frames.withColumn("segment", (F.col("frame_no") / F.lit(segment_frames)).cast("long"))
-        keys.append("segment")
-    (
-        frames.repartition(*keys)
-        .sortWithinPartitions(*keys, "frame_no")
-        .write.partitionBy(*keys)
-        .parquet(path)
+    bucket = F.floor(F.col("frame_no") / F.lit(bucket_frames))
+    this = F.struct("frame_no", "boxes")
+    faced = faced.withColumn("_bucket", bucket)
+    inside = faced.withColumn("_next", F.lead(this).over(Window.partitionBy("clip_id", "_bucket").orderBy("frame_no")))
+    firsts = faced.groupBy("clip_id", "_bucket").agg(F.min_by(this, "frame_no").alias("_first"))
+    across = firsts.select(
+        "clip_id", "_bucket", F.lead("_first").over(Window.partitionBy("clip_id").orderBy("_bucket")).alias("_after")
+    )
+    pairs = inside.join(across, ["clip_id", "_bucket"]).withColumn("_next", F.coalesce("_next", "_after"))
+    gaps = pairs.where(F.col("_next.frame_no") > F.col("frame_no") + 1).select(
+        "clip_id", F.col("frame_no").alias("before_frame"), F.col("_next.frame_no").alias("after_frame"),
+        F.concat("boxes", "_next.boxes").alias("boxes"),
+    )
+    return gaps.withColumn("covered", union_area("boxes")).select(
+        "clip_id", F.explode(F.sequence(F.col("before_frame") + 1, F.col("after_frame") - 1)).alias("frame_no"),
+        "before_frame", "after_frame", "boxes", "covered",
     )
 
 

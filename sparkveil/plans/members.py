@@ -2,7 +2,8 @@
 
 Each job takes the session and the folder holding the tables and returns a DataFrame.
 Jobs that release data also write it (a CSV folder under the shared work folder) and
-return the released rows from the written copy, so the work is done once.
+return the released rows from a checkpoint, so the work is done once.  Each run adds a version
+to the job's release folder, and readers take the newest one.
 """
 
 from __future__ import annotations
@@ -23,9 +24,10 @@ from sparkveil.operators.profiling import (
     heavy_hitters,
     mask_collisions,
     prefix_mask_leaks,
+    singling_out,
     token_linkage,
 )
-from sparkveil.session import job_dir
+from sparkveil.session import release_dir
 from sparkveil.sources.csv_files import new_version, python_text_columns, read_csv_text, write_csv
 from sparkveil.tables import read_table
 
@@ -57,11 +59,11 @@ def mask_policy_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _release(spark: SparkSession, df: DataFrame, job: str, extra: dict[str, DataFrame] | None = None) -> DataFrame:
     """Cut lineage once, write the release CSV (and side tables), return the released rows."""
-    root = job_dir(spark, job)
+    root = release_dir(spark, job)
     released = df.checkpoint(eager=True)
-    write_csv(released, new_version(os.path.join(root, "release")))
+    write_csv(python_text_columns(released), new_version(os.path.join(root, "release")))
     for name, side in (extra or {}).items():
-        write_csv(side, new_version(os.path.join(root, name)))
+        write_csv(python_text_columns(side), new_version(os.path.join(root, name)))
     return released
 
 
@@ -80,6 +82,15 @@ def anonymize_member_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     return release_with_policy(spark, data_dir, ROSTER)
 
 
+def roster_singling_out_risk(spark: SparkSession, data_dir: str, salt: str = TOOL_SALT) -> DataFrame:
+    """Released roster rows whose masked name, age and join date belong to one person only."""
+    roster = read_table(spark, data_dir, ROSTER)
+    policy = policy_for(effective_policy(read_table(spark, data_dir, RULES), _catalog(spark, data_dir)), ROSTER)
+    released = anonymize(roster.withColumn("_row", F.col("record_id")), policy, salt)
+    risk = singling_out(released, ["name", "age", "joined"], MERGE_KEY)
+    return risk.select(F.col("_row").alias("record_id"), "people", "group_rows", "singled_out")
+
+
 def anonymize_visit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Release the visit log under the effective masking policy (repeated rows kept)."""
     return release_with_policy(spark, data_dir, VISITS)
@@ -179,7 +190,7 @@ def merge_and_release_members(spark: SparkSession, data_dir: str, salt: str = TO
 def export_roster_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the roster as header CSV in the original tool's value text; return it read back."""
     roster = read_table(spark, data_dir, ROSTER)
-    path = new_version(os.path.join(job_dir(spark, "export_roster"), "roster"))
+    path = new_version(os.path.join(release_dir(spark, "export_roster"), "roster"))
     write_csv(python_text_columns(roster), path)
     return read_csv_text(spark, path, roster.columns)
 

@@ -14,7 +14,9 @@ from sparkveil.functions import pixels as px
 from sparkveil.functions.boxes import box_kept, box_xywh, clip_box
 from sparkveil.operators import photos as ops
 from sparkveil.operators.inference import generate_patches, latent_vector
-from sparkveil.session import job_dir
+from sparkveil.session import release_dir
+from sparkveil.sources.csv_files import new_version
+from sparkveil.sources.media_files import mark_complete, write_files
 from sparkveil.sources.photos import decode_photos, folder_of, is_earlier_output, is_listed, output_path
 from sparkveil.tables import read_table
 
@@ -255,8 +257,9 @@ def redact_files(files: DataFrame, boxes: DataFrame, generator, seed: int = DEFA
     return report, written
 
 
-def replace_photo_faces(spark: SparkSession, data_dir: str, generator, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Paste generated faces over the kept boxes of inbox photos; outside pixels unchanged."""
+def replace_photo_faces(spark: SparkSession, data_dir: str, generator, seed: int = DEFAULT_SEED,
+                        out_dir: str | None = None) -> DataFrame:
+    """Paste generated faces over the kept boxes of inbox photos and write the images; outside pixels unchanged."""
     files = ops.inbox_candidates(_files(spark, data_dir))
     decoded = decode_photos(files).where(F.col("status") == "ok")
     kept = ops.photo_boxes(_boxes(spark, data_dir), decoded.select("file_id", "status", "width", "height"), True)
@@ -266,21 +269,27 @@ def replace_photo_faces(spark: SparkSession, data_dir: str, generator, seed: int
                  F.col("clipped.w").alias("w"), F.col("clipped.h").alias("h"), "latent").alias("b"),
     )
     arrays = latents.groupBy("file_id").agg(F.array_sort(F.collect_list("b")).alias("boxes"))
-    return replace_faces(decoded.join(arrays, "file_id"), generator, encode=False).drop("encoded")
+    replaced = replace_faces(decoded.join(arrays, "file_id"), generator, encode=True).checkpoint(eager=True)
+    paths = files.select("file_id", output_path(F.col("path")).alias("path"))
+    version = new_version(out_dir or release_dir(spark, "replace_photo_faces"))
+    write_files(replaced.join(paths, "file_id").select("path", F.col("encoded").alias("content")), version)
+    mark_complete(spark, version)
+    return replaced.drop("encoded")
 
 
 def redact_photo_folder(spark: SparkSession, data_dir: str, generator, seed: int = DEFAULT_SEED,
                         out_dir: str | None = None) -> DataFrame:
     """Redact inbox photos: write ok images under their output names, report every file.
 
-    Written images go to a parquet table ``(output_path, file_id, content)`` below
-    ``out_dir`` (default: a new folder under the shared work folder), never into an input
-    folder; no_face and error files write nothing.  Earlier outputs are never inputs.
+    Images go to their output paths in a new version below ``out_dir`` (default: the job's release
+    folder), never into an input folder; no_face and error files write nothing.  Earlier outputs
+    are never inputs.
     """
     files = ops.inbox_candidates(_files(spark, data_dir))
     report, written = redact_files(files, _boxes(spark, data_dir), generator, seed)
-    root = out_dir or job_dir(spark, "redact_photo_folder")
-    written.write.parquet(os.path.join(root, "images"))
+    version = new_version(out_dir or release_dir(spark, "redact_photo_folder"))
+    write_files(written.select(F.col("output_path").alias("path"), "content"), version)
     report = report.checkpoint(eager=True)
-    report.write.parquet(os.path.join(root, "status"))
+    report.write.parquet(os.path.join(version, "status.parquet"))
+    mark_complete(spark, version)
     return report

@@ -14,7 +14,9 @@ from sparkveil.functions import pixels as px
 from sparkveil.operators import training as ops
 from sparkveil.operators.inference import latent_vector, score_latents, score_tensors
 from sparkveil.operators.photos import map_images
-from sparkveil.session import job_dir
+from sparkveil.session import job_dir, release_dir
+from sparkveil.sources.csv_files import new_version
+from sparkveil.sources.media_files import mark_complete, write_files
 from sparkveil.sources.photos import EXTENSIONS_TRAINING, decode_photos, folder_of, is_listed, name_of
 from sparkveil.tables import read_table
 
@@ -146,8 +148,10 @@ def epoch_sample_sheets(
     ])
     # A sheet holds at most one batch of samples, so each group is bounded by the batch size.
     sheets = with_latents.groupBy("run_id", "epoch").applyInPandas(draw, schema)
-    root = out_dir or job_dir(spark, "epoch_sample_sheets")
-    sheets.write.parquet(os.path.join(root, "sheets"))
+    version = new_version(out_dir or release_dir(spark, "epoch_sample_sheets"))
+    name = F.format_string("run-%d/epoch-%04d.png", "run_id", "epoch")
+    write_files(sheets.select(name.alias("path"), F.col("image").alias("content")), version)
+    mark_complete(spark, version)
     return geometry
 
 

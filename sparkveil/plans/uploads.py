@@ -7,16 +7,23 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkveil.functions.text import METHOD_KEEP2, METHOD_KEEP3, METHOD_SHA256
 from sparkveil.operators.uploads import (
     file_rejects,
     file_shapes,
+    csv_lines,
     header_names,
     infer_types,
     latest_per_path,
+    mask_cells,
     null_token_counts,
     raw_cells,
+    tool_text,
 )
-from sparkveil.session import job_dir
+from sparkveil.plans.members import TOOL_SALT
+from sparkveil.session import job_dir, release_dir
+from sparkveil.sources.csv_files import new_version
+from sparkveil.sources.media_files import mark_complete
 from sparkveil.sources.uploads import upload_records
 from sparkveil.tables import read_table
 
@@ -72,13 +79,41 @@ def ingest_uploaded_csvs(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = cells.select("upload_id", "row_no", "column_name", "value").checkpoint(eager=True)
     cells.write.partitionBy("upload_id").parquet(os.path.join(root, "cells"))
     rejects.write.parquet(os.path.join(root, "quarantine"))
-    schemas.write.parquet(os.path.join(root, "schemas"))
+    schemas.drop("only_booleans").write.parquet(os.path.join(root, "schemas"))
     return cells
 
 
+#: How each column of an uploaded member file is masked before release.
+UPLOAD_POLICY = {
+    "name": METHOD_KEEP2, "note": METHOD_KEEP3,
+    "phone": METHOD_SHA256, "member_no": METHOD_SHA256, "balance": METHOD_SHA256,
+}
+
+
+def release_uploaded_csvs(spark: SparkSession, data_dir: str, salt: str = TOOL_SALT) -> DataFrame:
+    """Release every accepted upload as a masked CSV file; set rejected ones aside with a reason.
+
+    Each run writes a new version below the job's release folder: one folder per upload under
+    ``files``, and the rejects beside it.  The masked cells are returned.
+    """
+    uploads = read_table(spark, data_dir, UPLOADS)
+    version = new_version(release_dir(spark, "uploaded_csvs"))
+    # The records are parsed once and read back by every step below.
+    upload_records(uploads).write.parquet(os.path.join(version, "records"))
+    records = spark.read.parquet(os.path.join(version, "records"))
+    shapes, names = file_shapes(records), header_names(records)
+    cells = raw_cells(records, shapes, names)
+    masked = mask_cells(tool_text(cells, infer_types(cells, shapes, names)), UPLOAD_POLICY, salt).checkpoint(eager=True)
+    lines = csv_lines(masked, names).repartition("upload_id").sortWithinPartitions("upload_id", "row_no")
+    lines.select("upload_id", "line").write.partitionBy("upload_id").text(os.path.join(version, "files"))
+    file_rejects(uploads, shapes).write.parquet(os.path.join(version, "quarantine"))
+    mark_complete(spark, version)
+    return masked
+
+
 def infer_upload_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inferred type and null count per accepted upload and column."""
-    return ingest_cells(read_table(spark, data_dir, UPLOADS))[2]
+    return ingest_cells(read_table(spark, data_dir, UPLOADS))[2].drop("only_booleans")
 
 
 def upload_null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

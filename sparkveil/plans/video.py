@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkveil.operators import video as ops
-from sparkveil.session import job_dir
+from sparkveil.session import release_dir
+from sparkveil.sources.csv_files import new_version
+from sparkveil.sources.media_files import write_videos
 from sparkveil.tables import read_table
 
 CLIPS, FRAMES, BOXES = "clips", "clip_frames", "face_boxes"
@@ -81,7 +81,7 @@ def late_frame_report(spark: SparkSession, data_dir: str, late_after_s: float =
 
 def _readable_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     frames, _, stops = _keys_and_stops(spark, data_dir)
-    return ops.readable(frames.dropDuplicates(["clip_id", "frame_no"]), stops)
+    return ops.readable(frames, stops).dropDuplicates(["clip_id", "frame_no"])
 
 
 def _boxes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,43 +112,38 @@ def blur_frame_faces(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.blur_frames(with_boxes, keep_pixels=False).select("clip_id", "frame_no", "boxes", "checksum")
 
 
-def write_clip_videos(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write each clip's readable frames as one ordered file; report frames and timing."""
-    frames = _readable_frames(spark, data_dir).select("clip_id", "frame_no", "width", "height", "data")
-    root = out_dir or job_dir(spark, "write_clip_videos")
-    ops.write_clips(frames, os.path.join(root, "clips"))
-    written = spark.read.parquet(os.path.join(root, "clips")).withColumn("clip_id", F.col("clip_id").cast("long"))
-    return _clip_report(spark, data_dir, written)
+def _write(spark: SparkSession, data_dir: str, frames: DataFrame, job: str, out_dir: str | None) -> DataFrame:
+    """Write ``frames`` as one video per clip, in a new version below the job's release folder."""
+    stops = ops.first_stops(ops.frame_keys(read_table(spark, data_dir, FRAMES)))
+    timing = stops.select("clip_id", F.col("first_stop").alias("total")).join(
+        read_table(spark, data_dir, CLIPS).select("clip_id", "fps_exact"), "clip_id"
+    )
+    return write_videos(frames.join(timing, "clip_id"), new_version(out_dir or release_dir(spark, job)))
 
 
-def _clip_report(spark: SparkSession, data_dir: str, written: DataFrame) -> DataFrame:
+def write_clip_videos(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write each clip's readable frames as one video; report frames and timing."""
+    frames = _readable_frames(spark, data_dir).select("clip_id", "frame_no", "width", "height", "data")
+    plain = frames.withColumn("boxes", F.lit(0)).withColumn("failed", F.lit(False))
+    written = _write(spark, data_dir, plain, "write_clip_videos", out_dir)
     clips = read_table(spark, data_dir, CLIPS).select("clip_id", "fps_exact")
-    per_clip = written.groupBy("clip_id").agg(
-        F.count(F.lit(1)).alias("frames_written"), F.min("frame_no").alias("first_frame"), F.max("frame_no").alias("last_frame")
-    )
-    return per_clip.join(clips, "clip_id").select(
+    return written.join(clips, "clip_id").select(
         "clip_id", "frames_written", "first_frame", "last_frame", F.col("fps_exact").cast("int").alias("fps"),
-        (F.col("frames_written") / F.col("fps_exact")).alias("duration_s"),
-        ((F.col("first_frame") == 0) & (F.col("last_frame") - F.col("first_frame") + 1 == F.col("frames_written")))
-        .alias("in_order"),
+        (F.col("frames_written") / F.col("fps_exact")).alias("duration_s"), "in_order",
     )
 
 
+def _write_blurred(
+    spark: SparkSession, data_dir: str, box_arrays: DataFrame, job: str, out_dir: str | None
+) -> DataFrame:
+    with_boxes = _readable_frames(spark, data_dir).join(box_arrays, ["clip_id", "frame_no"], "left")
+    return _write(spark, data_dir, ops.blur_frames(with_boxes), job, out_dir)
+
+
 def blur_clip_faces(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Blur faces in every readable frame, write each clip in order, report per clip."""
-    frames = _readable_frames(spark, data_dir)
-    with_boxes = frames.join(ops.frame_box_arrays(_boxes(spark, data_dir)), ["clip_id", "frame_no"], "left")
-    blurred = ops.blur_frames(with_boxes)
-    root = out_dir or job_dir(spark, "blur_clip_faces")
-    ops.write_clips(blurred.drop("checksum"), os.path.join(root, "clips"))
-    written = spark.read.parquet(os.path.join(root, "clips")).withColumn("clip_id", F.col("clip_id").cast("long"))
+    """Blur faces in every readable frame, write each clip as a video, report per clip."""
+    report = _write_blurred(spark, data_dir, ops.frame_box_arrays(_boxes(spark, data_dir)), "blur_clip_faces", out_dir)
     clips = read_table(spark, data_dir, CLIPS).select("clip_id")
-    report = written.groupBy("clip_id").agg(
-        F.count(F.lit(1)).alias("frames_written"),
-        F.count_if(F.col("boxes") > 0).alias("frames_with_faces"),
-        F.sum("boxes").cast("long").alias("boxes_blurred"),
-        F.count_if("failed").alias("failed_frames"),
-    )
     read = ops.first_stops(ops.frame_keys(read_table(spark, data_dir, FRAMES))).select(
         "clip_id", F.col("first_stop").alias("frames_read")
     )
@@ -157,3 +152,22 @@ def blur_clip_faces(spark: SparkSession, data_dir: str, out_dir: str | None = No
         *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in
           ("frames_read", "frames_written", "frames_with_faces", "boxes_blurred", "failed_frames")],
     )
+
+
+def cover_missed_faces(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Blur faces also in the frames where the detector lost them, and write each clip as a video.
+
+    A frame without faces between two frames with faces gets the boxes of both.  Returns one row per such frame.
+    """
+    _, keys, stops = _keys_and_stops(spark, data_dir)
+    frames = ops.readable(keys.select("clip_id", "frame_no"), stops)
+    found = ops.frame_boxes(
+        read_table(spark, data_dir, BOXES).withColumn("detector", F.lit("hog")), read_table(spark, data_dir, CLIPS)
+    )
+    faced = ops.frame_box_arrays(found).join(frames, ["clip_id", "frame_no"]).checkpoint(eager=True)
+    filled = ops.fill_gaps(faced).checkpoint(eager=True)
+    boxes = faced.unionByName(filled.select("clip_id", "frame_no", "boxes"))
+    _write_blurred(spark, data_dir, boxes, "cover_missed_faces", out_dir)
+    return filled.select(
+        "clip_id", "frame_no", "before_frame", "after_frame", F.size("boxes").cast("int").alias("boxes"), "covered"
+    )

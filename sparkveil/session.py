@@ -61,6 +61,11 @@ def job_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_dir(spark), "jobs", job, uuid.uuid4().hex)
 
 
+def release_dir(spark: SparkSession, job: str) -> str:
+    """The one folder that holds every version of what ``job`` releases."""
+    return os.path.join(shared_dir(spark), "releases", job)
+
+
 _SHIPPED: set[str] = set()
 
 

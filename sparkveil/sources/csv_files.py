@@ -17,11 +17,13 @@ from pyspark.sql import types as T
 
 from sparkveil.functions.text import float_text, timestamp_text
 
-#: Writer options for a header CSV with doubled quotes, empty nulls and untrimmed spaces.
+#: Writer options for a header CSV with doubled quotes, empty nulls and untrimmed spaces.  Every field is
+#: quoted, as the writer cannot quote only those that begin or end with a space.
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
+    "quoteAll": "true",
     "nullValue": "",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
@@ -76,7 +78,8 @@ def write_csv(df: DataFrame, path: str) -> str:
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read a CSV folder back with every column as text; an empty field reads as null."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    rows = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    return rows.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in columns])
 
 
 def new_version(root: str) -> str:

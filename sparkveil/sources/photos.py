@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkveil.functions.pixels import DecodeError, decode, to_bgr3
+from sparkveil.sources.image_source import decode_by_image_source, needs_image_source
 
 #: Extensions the face jobs accept (any case); the generator training profile accepts fewer.
 EXTENSIONS_ALL = (".png", ".jpg", ".jpeg", ".bmp", ".gif")
@@ -106,6 +108,7 @@ def _decode_batches(
 def decode_photos(files: DataFrame, with_pixels: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
     """Decode ``(file_id, content)`` rows: status, format, size, stored channels, BGR bytes.
 
+    JPEG, GIF and interlaced PNG files are decoded on the JVM, where there are any.
     ``with_pixels=False`` validates and measures files without shipping their pixels back.
     ``carry`` names string or long columns passed through beside the result, so callers
     never join decoded pixels back to their listing.
@@ -125,6 +128,28 @@ def decode_photos(files: DataFrame, with_pixels: bool = True, carry: tuple[str,
     def run(batches):
         return _decode_batches(batches, with_pixels, carry, arrow)
 
-    from sparkveil.operators.photos import spread
-
-    return spread(files.select("file_id", "content", *carry)).mapInArrow(run, schema)
+    from sparkveil.operators.photos import map_images, spread
+
+    files = files.select("file_id", "content", *carry)
+    routed = needs_image_source(F.col("content"))
+    decoded = decode_by_image_source(files.where(routed).select("file_id", "content"))
+    if decoded is None:
+        return spread(files).mapInArrow(run, schema)
+
+    def to_bgr(row: dict) -> list[tuple]:
+        stored = np.frombuffer(row["data"], dtype=np.uint8).reshape(row["height"], row["width"], row["channels"])
+        bgr = np.repeat(stored, 3, axis=2) if row["channels"] == 1 else stored[:, :, :3]
+        return [(row["file_id"], row["width"], row["height"], row["channels"], bgr.tobytes() if with_pixels else None)]
+
+    names = ("file_id", "width", "height", "channels", "data")
+    pixels = map_images(decoded, to_bgr, T.StructType([DECODED_SCHEMA[n] for n in names]))
+    head = F.hex(F.substring("content", 1, 2))
+    kind = F.when(head == "FFD8", "jpeg").when(head == "4749", "gif").otherwise("png")
+    listed = files.where(routed).select("file_id", kind.alias("format"), *carry)
+    ok = F.col("width").isNotNull()
+    others = listed.join(pixels, "file_id", "left").withColumns({
+        "status": F.when(ok, "ok").otherwise("error"),
+        "error": F.when(~ok, F.concat(F.lit("incomplete or damaged "), "format")),
+        "format": F.when(ok, F.col("format")),
+    })
+    return spread(files.where(~routed)).mapInArrow(run, schema).unionByName(others)
