@@ -3,7 +3,7 @@
 Pixels travel between steps in Spark's image layout: row-major bytes, channels last,
 blue-green-red order, three channels after :func:`to_bgr3`.  Decoding covers PNG (all
 colour types, 1-16 bit, not interlaced) and uncompressed BMP (24 and 32 bit); other
-formats are recognised by their signature and reported as unsupported.
+formats are decoded by :mod:`sparkveil.sources.image_source`.
 """
 
 from __future__ import annotations
