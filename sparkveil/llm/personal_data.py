@@ -1,20 +1,20 @@
 """Personal data in texts, and the words around it that give it away.
 
 Addresses, card and phone numbers are found by their form.  Each distinct one is a protected
-entity.  A word that stands near an entity in several different texts, and hardly anywhere else, discloses it
-even after the entity is gone.  How much is measured from corpus co-occurrence: the pointwise mutual
-information of word and entity, as a share of the entity's own information content.  Words above a threshold
-are generalised to their kind (``[WORD]`` or ``[NUMBER]``), entities to theirs.
+entity.  A word that stands near an entity, and hardly anywhere else, discloses it even after the entity is
+gone.  How much is measured from corpus co-occurrence: the pointwise mutual information of word and entity, as a
+share of the entity's own information content.  The word is counted with one more text without the entity than
+it has, so that few texts prove less than many, and prove more in a large corpus.  Words above a threshold are generalised to their kind (``[WORD]`` or ``[NUMBER]``), entities to theirs.
 """
 
 from __future__ import annotations
 
 import re
-import zlib
 from collections.abc import Iterable, Iterator
+from zlib import crc32
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkveil.llm.groups import ready, stored
@@ -23,8 +23,10 @@ from sparkveil.llm.groups import ready, stored
 KINDS = ("email", "ip", "card", "phone", "term")
 Span = tuple[int, int, int]
 
-#: Words at either side of an entity that count as near, and different texts that a pair needs.
-NEAR_WORDS, LEAST_TEXTS = 8, 5
+#: Words at either side of an entity that count as near.
+NEAR_WORDS = 8
+#: Places in the largest table that tells which words to look up.
+MOST_PLACES = 1 << 26
 WORD = re.compile(r"\w+")
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]+\Z")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -93,42 +95,64 @@ def _mentions(text: str, spans: list[Span]) -> Iterator[tuple[str, str]]:
             yield entity, word
 
 
+def _lookup_table(limits: DataFrame) -> bytes:
+    """For each hash of a ``term``, the bits of its ``most`` texts; 0 where no term has the hash."""
+    size = 1 << 10
+    count = limits.count()
+    while size < min(8 * count, MOST_PLACES):
+        size *= 2
+    table = bytearray(size)
+    places = limits.groupBy(F.pmod(F.crc32(F.encode("term", "utf-8")), F.lit(size))).agg(F.ceil(F.log2(F.max("most") + 1)).cast("int"))
+    for place, bits in places.toLocalIterator():
+        table[place] = max(1, bits)
+    return bytes(table)
+
+
 def disclosing_words(docs: DataFrame, found: DataFrame, threshold: float) -> DataFrame:
-    """``(term, text_id)``: words that disclose an entity, with each text that holds them.
+    """``(text_id, term, places)``: words that disclose an entity, with each text that holds them and where.
 
     Copies of a text count once.  ``found`` holds what :func:`find_personal_data` saw near entities.
     """
     near = stored(found.select("text_id", F.explode("near").alias("n")).select("text_id", "n.entity", "n.term").distinct(), "near_entities")
     entities = near.select("entity", "text_id").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
     beside = near.select("term", "text_id").distinct().groupBy("term").agg(F.count("*").alias("beside"))
-    pairs = near.groupBy("entity", "term").agg(F.count("*").alias("both")).where(F.col("both") >= LEAST_TEXTS)
+    pairs = near.groupBy("entity", "term").agg(F.count("*").alias("both"))
     total = F.lit(float(max(2, found.select("text_id").distinct().count())))
-    information = F.log(total / F.col("with_entity"))
-
-    def discloses(with_term: Column) -> Column:
-        mutual = F.log(total * F.col("both") / (F.col("with_entity") * with_term))
-        return (information > 0) & (mutual >= threshold * information)
-
+    # The mutual information log(total * both / (with_entity * (texts + 1))) reaches its share of log(total / with_entity)
+    # if the word is in at most so many texts.
+    most = F.col("both") * F.pow(total / F.col("with_entity"), F.lit(1 - threshold)) - 1 + 1e-9
     # A word occurs at least where it stands near any entity, which already rules out common words.
-    pairs = stored(pairs.join(entities, "entity").join(beside, "term").where(discloses(F.col("beside"))), "disclosing_pairs")
-    if pairs.isEmpty():
-        return docs.sparkSession.createDataFrame([], "term string, text_id long")
-    words = docs.select(
-        F.xxhash64("text").alias("text_id"), F.explode(F.array_distinct(F.split(F.lower("text"), r"(?U)\W+"))).alias("term")
-    )
-    uses = stored(words.join(stored(pairs.select("term").distinct(), "terms"), "term", "left_semi").distinct(), "term_uses")
-    terms = uses.groupBy("term").agg(F.count("*").alias("with_term"))
-    strong = pairs.join(terms, "term").where(discloses(F.greatest("with_term", "both")))
-    return uses.join(strong.select("term").distinct(), "term", "left_semi")
+    pairs = pairs.join(entities, "entity").where(F.col("with_entity") < total).join(beside, "term").withColumn("most", most)
+    limits = stored(pairs.where("beside <= most").groupBy("term").agg(F.max("most").alias("most")), "disclosing_limits")
+    table = _lookup_table(limits)
 
-
-def find_personal_data(docs: DataFrame, threshold: float = 0.9) -> DataFrame:
-    """One row ``doc_id, spans`` per row of ``docs``; spans are sorted ``struct<kind, start, end>`` in code points, end exclusive.
-
-    ``kind`` is a place in ``KINDS``.  ``threshold`` is the share of an entity's information that a word may not reach.
-    A word is only judged with ``LEAST_TEXTS`` different texts in which it stands near the entity, as fewer prove nothing.
-    A null text counts as empty.  Repeated rows come out repeated.
-    """
+    def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = len(table) - 1
+        for batch in batches:
+            uses: dict[str, dict[int, list[dict]]] = {}
+            for text_id, text in zip(batch.column("text_id").to_pylist(), batch.column("text").to_pylist()):
+                places: dict[str, list[dict]] = {}
+                for match in WORD.finditer(text):
+                    word = match[0].lower()
+                    if table[crc32(word.encode()) & last]:
+                        places.setdefault(word, []).append({"start": match.start(), "end": match.end()})
+                for word, own in places.items():
+                    texts = uses.setdefault(word, {})
+                    # One text more than a disclosing word may have is enough to rule it out.
+                    if len(texts) <= 1 << table[crc32(word.encode()) & last]:
+                        texts[text_id] = own
+            rows = [(text_id, word, own) for word, texts in uses.items() for text_id, own in texts.items()]
+            columns = list(zip(*rows)) or [(), (), ()]
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.string(), PLACES))], ["text_id", "term", "places"])
+
+    words = docs.select(F.xxhash64("text").alias("text_id"), "text").mapInArrow(look_up, "text_id long, term string, places array<struct<start:int,end:int>>")
+    uses = stored(words.join(limits, "term").dropDuplicates(["term", "text_id"]), "term_uses")
+    strong = uses.groupBy("term").agg(F.count("*").alias("texts"), F.first("most").alias("most")).where("texts <= most")
+    return uses.join(strong.select("term"), "term", "left_semi").select("text_id", "term", "places")
+
+
+def _all_spans(docs: DataFrame, threshold: float) -> DataFrame:
+    """``doc_id, text_id, spans`` of each row of ``docs``, which has ``doc_id`` and ``text`` without nulls."""
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,32 +163,27 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.9) -> DataFrame:
                 near.append([{"entity": e, "term": t} for e, t in set(_mentions(text, found))])
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(spans, SPANS), pa.array(near, NEAR)], ["doc_id", "text_id", "spans", "near"])
 
-    def locate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            spans = []
-            for text, terms, base in zip(*(batch.column(c).to_pylist() for c in ("text", "terms", "spans"))):
-                terms = set(terms)
-                taken = [(s["start"], s["end"]) for s in base]
-                spans.append(base + [
-                    {"kind": 4, "start": m.start(), "end": m.end()}
-                    for m in WORD.finditer(text)
-                    if m[0].lower() in terms and not any(a < m.end() and m.start() < b for a, b in taken)
-                ])
-            yield pa.record_batch([batch.column("doc_id"), pa.array(spans, SPANS)], ["doc_id", "spans"])
-
-    ready(docs)
-    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_id"), "text")
     kinds = "array<struct<kind:int,start:int,end:int>>"
     found = stored(keyed.mapInArrow(scan, f"doc_id long, text_id long, spans {kinds}, near array<struct<entity:string,term:string>>"), "personal_data")
-    words = stored(disclosing_words(docs, found, threshold).groupBy("text_id").agg(F.collect_set("term").alias("terms")), "disclosing_words")
-    if words.isEmpty():
-        return found.select("doc_id", "spans")
-    affected = found.join(words, "text_id").select("text_id", "spans", "terms").dropDuplicates(["text_id"])
-    affected = stored(affected, "texts_with_terms")
-    located = keyed.join(affected, "text_id").select("doc_id", "text", "terms", "spans").mapInArrow(locate, f"doc_id long, spans {kinds}")
-    return found.join(words, "text_id", "left_anti").select("doc_id", "spans").union(located)
+    places = disclosing_words(docs, found, threshold).select("text_id", F.explode("places").alias("p"))
+    term = F.struct(F.lit(KINDS.index("term")).alias("kind"), "p.start", "p.end")
+    terms = stored(places.groupBy("text_id").agg(F.sort_array(F.collect_list(term)).alias("terms")), "disclosing_words")
+    apart = F.filter("terms", lambda t: ~F.exists("spans", lambda s: (s.start < t.end) & (t.start < s.end)))
+    return found.join(terms, "text_id", "left").select("doc_id", "text_id", F.concat("spans", F.coalesce(apart, F.array().cast(kinds))).alias("spans"))
+
+
+def find_personal_data(docs: DataFrame, threshold: float = 0.9) -> DataFrame:
+    """One row ``doc_id, spans`` per row of ``docs``; spans are sorted ``struct<kind, start, end>`` in code points, end exclusive.
+
+    ``kind`` is a place in ``KINDS``.  ``threshold`` is the share of an entity's information that a word may not reach.
+    A null text counts as empty.  Repeated rows come out repeated.
+    """
+    ready(docs)
+    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    return _all_spans(docs, threshold).select("doc_id", "spans")
 
 
 SPANS = pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32())]))
 NEAR = pa.list_(pa.struct([("entity", pa.string()), ("term", pa.string())]))
+PLACES = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
