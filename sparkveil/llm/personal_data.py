@@ -14,7 +14,7 @@ from collections.abc import Iterable, Iterator
 from zlib import crc32
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkveil.llm.groups import ready, stored
@@ -184,6 +184,36 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.9) -> DataFrame:
     return _all_spans(docs, threshold).select("doc_id", "spans")
 
 
+def generalise_personal_data(docs: DataFrame, threshold: float = 0.9) -> DataFrame:
+    """``docs`` with each span of :func:`find_personal_data` replaced by its kind in the text; all rows stay.
+
+    Entities become ``[EMAIL]``, ``[IP]``, ``[CARD]`` or ``[PHONE]``, disclosing words ``[NUMBER]`` or ``[WORD]``.  Overlapping
+    spans become one mark.  If there is a column ``n_chars``, it follows the new text.
+    """
+    ready(docs)
+    text = F.col("text")
+    marks = F.array(*[F.lit(f"[{kind.upper()}]") for kind in KINDS[:-1]])
+
+    def step(state: Column, span: Column) -> Column:
+        word = F.substring(text, span.start + 1, span.end - span.start)
+        mark = F.coalesce(F.get(marks, span.kind), F.when(word.rlike(r"^\p{Nd}+$"), "[NUMBER]").otherwise("[WORD]"))
+        kept = F.substring(text, state.at + 1, F.greatest(span.start - state.at, F.lit(0)))
+        out = F.when(span.start >= state.at, F.concat(state.out, kept, mark)).otherwise(state.out)
+        return F.struct(F.greatest(state.at, span.end).alias("at"), out.alias("out"))
+
+    spans = _all_spans(docs.select(F.lit(0).cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")), threshold)
+    by_text = stored(spans.where(F.size("spans") > 0).dropDuplicates(["text_id"]).select("text_id", F.col("spans").alias("_spans")), "text_spans")
+    ordered = F.array_sort(F.transform("_spans", lambda s: F.struct(s.start.alias("start"), s.end.alias("end"), s.kind.alias("kind"))))
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    clean = F.aggregate(ordered, start, step, lambda state: F.concat(state.out, F.substring(text, state.at + 1, F.length(text))))
+    found = docs.withColumn("_text_id", F.xxhash64("text")).join(by_text, F.col("_text_id") == F.col("text_id"), "left")
+    found = found.withColumn("text", F.when(F.col("_spans").isNotNull(), clean).otherwise(text))
+    if "n_chars" in docs.columns:
+        chars = F.when(F.col("_spans").isNotNull(), F.length("text")).otherwise(F.col("n_chars"))
+        found = found.withColumn("n_chars", chars.cast(docs.schema["n_chars"].dataType))
+    return found.select(docs.columns)
+
+
 SPANS = pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32())]))
 NEAR = pa.list_(pa.struct([("entity", pa.string()), ("term", pa.string())]))
 PLACES = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
