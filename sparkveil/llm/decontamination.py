@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ PASSAGE_WORDS, STEP_WORDS = 32, 4
 RANK, SKETCH_ROWS = 64, 128
 #: Benchmark items compared in one pass over the documents.
 ITEMS_AT_ONCE = 5_000
+#: Marks and symbols that may stand at either end of a word.
+PUNCTUATION = "".join(c for c in map(chr, [*range(0xD800), *range(0xE000, 0x10000)]) if category(c)[0] in "PS")
 
 
 @dataclass
@@ -44,7 +47,7 @@ class Rules:
     also holds the item's whole answer, of at least ``answer_words`` words.
     """
 
-    covered: float = 0.65
+    covered: float = 0.6
     cosine: float = 0.84
     common: float = 0.75
     paraphrase: float = 0.6
@@ -52,8 +55,15 @@ class Rules:
 
 
 def split_words(texts: pa.Array) -> pa.ListArray:
-    """The words of each text in lower case, cut at white space; null texts have none."""
-    return pc.ascii_split_whitespace(pc.utf8_lower(pc.fill_null(texts, "")))
+    """The words of each text in lower case, cut at white space, without punctuation at their ends; null texts have none.
+
+    Words of nothing but punctuation stay as they are.
+    """
+    words = pc.ascii_split_whitespace(pc.utf8_lower(pc.fill_null(texts, "")))
+    flat = words.flatten()
+    bare = pc.utf8_trim(flat, characters=PUNCTUATION)
+    offsets = pc.subtract(words.offsets, words.offsets[0])
+    return pa.ListArray.from_arrays(offsets, pc.if_else(pc.equal(bare, ""), flat, bare))
 
 
 def _word_ids(texts: pa.Array, terms: pa.Array, multiple: int) -> tuple[np.ndarray, np.ndarray]:
@@ -160,7 +170,8 @@ def _windows(ids: np.ndarray, spans: Iterable[int], vectors: np.ndarray, covered
 def _search(docs: DataFrame, items: list[tuple[int, str, str]], rules: Rules, id_col: str, text_col: str) -> DataFrame:
     """Matches of one block of items, given as (id, text, answer), in all documents."""
     texts = pa.array([text for _, text, _ in items])
-    terms = pc.unique(split_words(texts).flatten())
+    answer_texts = pa.array([answer for _, _, answer in items], pa.string())
+    terms = pc.unique(pa.concat_arrays([split_words(texts).flatten(), split_words(answer_texts).flatten()]))
     terms = terms.filter(pc.not_equal(terms, ""))
     vectors = latent_terms(docs, terms, text_col)
 
@@ -168,7 +179,7 @@ def _search(docs: DataFrame, items: list[tuple[int, str, str]], rules: Rules, id
         ids, offsets = _word_ids(values, terms, 1)
         return [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])]
 
-    words, answers = id_lists(texts), id_lists(pa.array([answer for _, _, answer in items], pa.string()))
+    words, answers = id_lists(texts), id_lists(answer_texts)
     # Items are compared with windows of about their own length.
     spans = np.array([max(1, round(len(w) / STEP_WORDS)) for w in words])
     least = rules.cosine * (1 - STEP_WORDS / 2 / np.maximum([len(w) for w in words], STEP_WORDS))

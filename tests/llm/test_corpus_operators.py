@@ -111,6 +111,24 @@ def test_benchmark_passages_are_found_and_others_left(spark):
     assert benchmark_matches(table, benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("own_answer", [False, True])
+def test_paraphrases_with_the_whole_answer_are_found(spark, own_answer):
+    rng = np.random.default_rng(8)
+    items, docs = [], []
+    for i in range(40):
+        question, answer = words(rng, 32, 800).split(), words(rng, 8, 800).split()
+        # 26 of 40 words stay, among them the answer.
+        changed = rng.choice(32, 14, replace=False)
+        paraphrase = [f"other{n}" if n in changed else w for n, w in enumerate(question)]
+        items.append((i, " ".join(question) + ". " + " ".join(answer) + ".", " ".join(answer) if own_answer else None))
+        docs.append((i, f"{words(rng, 100)} {' '.join(paraphrase)}: {' '.join(answer)}! {words(rng, 100)}"))
+        docs.append((100 + i, f"{words(rng, 100)} {' '.join(paraphrase)}: {words(rng, 108)}"))
+    benchmark = spark.createDataFrame(items, "item_id long, text string, answer string")
+    benchmark = benchmark if own_answer else benchmark.drop("answer")
+    found = {(r.doc_id, r.item_id) for r in benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()}
+    assert found <= {(i, i) for i in range(40)} and len(found) >= 36
+
+
 def test_quality_on_held_out_labels(spark, sf_small):
     data = os.path.dirname(sf_small)
     docs = spark.read.parquet(f"{data}/sf0.1/documents.parquet")
