@@ -8,12 +8,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkveil.llm.collocations import collocations
 from sparkveil.llm.decontamination import benchmark_matches
 from sparkveil.llm.embedding_join import near_duplicate_vectors
 from sparkveil.llm.mixing import mix_sources
 from sparkveil.llm.page_text import main_texts
+from sparkveil.llm.periodic_runs import collapse_runs, longest_run
 from sparkveil.llm.personal_data import KINDS, find_personal_data
 from sparkveil.llm.quality import quality_scores
+from sparkveil.llm.repeated_passages import without_repeats
 from sparkveil.llm.secret_scan import BASE_KINDS, PATTERNS, with_secrets
 from sparkveil.llm.simhash import simhash_components
 from sparkveil.llm.url_filter import judge_urls
@@ -89,3 +92,29 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *map(count, KINDS), F.sha2(span_text(base, list(KINDS)), 256).alias("base_sha256"), span_text(F.col("spans"), list(KINDS)).alias("spans")
     )
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, its longest run, and digests of all runs and of the text without their repeats."""
+    found = collapse_runs(docs.select("doc_id", "text")).withColumn("longest", longest_run("runs"))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n"))), "")
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", "longest.length", "longest.period",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations(read_table(spark, data_dir, "documents").select("lang", "text"))
+
+
+def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in passages of 200 bytes and more that stand elsewhere too, and a digest of the rest."""
+    found = without_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"), length=200)
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return found.select(
+        "doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"), F.size("repeats").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
