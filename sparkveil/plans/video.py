@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkveil.operators import video as ops
+from sparkveil.operators.tracks import track_faces
 from sparkveil.session import release_dir
 from sparkveil.sources.csv_files import new_version
 from sparkveil.sources.media_files import write_videos
@@ -154,17 +155,36 @@ def blur_clip_faces(spark: SparkSession, data_dir: str, out_dir: str | None = No
     )
 
 
+def _found_faces(spark: SparkSession, data_dir: str, latest_only: bool) -> DataFrame:
+    """Kept boxes per readable frame, stored as top, right, bottom, left."""
+    _, keys, stops = _keys_and_stops(spark, data_dir)
+    boxes = read_table(spark, data_dir, BOXES).withColumn("detector", F.lit("hog")).where("clip_id IS NOT NULL")
+    if latest_only:
+        latest = boxes.groupBy("clip_id", "frame_no").agg(F.max("detected_at").alias("detected_at"))
+        boxes = boxes.join(latest, ["clip_id", "frame_no", "detected_at"], "left_semi")
+    faced = ops.frame_box_arrays(ops.frame_boxes(boxes, read_table(spark, data_dir, CLIPS)))
+    return faced.join(ops.readable(keys.select("clip_id", "frame_no"), stops), ["clip_id", "frame_no"]).checkpoint(eager=True)
+
+
+def blur_tracked_faces(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Blur each face along its whole track, also in frames where the detector lost it, and write each clip as a video.
+
+    Returns one row per track and frame.
+    """
+    tracks = track_faces(_found_faces(spark, data_dir, latest_only=True)).checkpoint(eager=True)
+    boxes = tracks.groupBy("clip_id", "frame_no").agg(
+        F.array_sort(F.collect_list(F.struct(F.col("track_id").alias("box_id"), *[F.col(c).cast("long").alias(c) for c in "xywh"]))).alias("boxes")
+    )
+    _write_blurred(spark, data_dir, boxes, "blur_tracked_faces", out_dir)
+    return tracks
+
+
 def cover_missed_faces(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Blur faces also in the frames where the detector lost them, and write each clip as a video.
 
     A frame without faces between two frames with faces gets the boxes of both.  Returns one row per such frame.
     """
-    _, keys, stops = _keys_and_stops(spark, data_dir)
-    frames = ops.readable(keys.select("clip_id", "frame_no"), stops)
-    found = ops.frame_boxes(
-        read_table(spark, data_dir, BOXES).withColumn("detector", F.lit("hog")), read_table(spark, data_dir, CLIPS)
-    )
-    faced = ops.frame_box_arrays(found).join(frames, ["clip_id", "frame_no"]).checkpoint(eager=True)
+    faced = _found_faces(spark, data_dir, latest_only=False)
     filled = ops.fill_gaps(faced).checkpoint(eager=True)
     boxes = faced.unionByName(filled.select("clip_id", "frame_no", "boxes"))
     _write_blurred(spark, data_dir, boxes, "cover_missed_faces", out_dir)

@@ -6,7 +6,7 @@ from pyspark.sql import types as T
 
 from sparkveil.functions.text import float_text, mask_prefix, salted_sha256
 from sparkveil.operators.anonymize import anonymize
-from sparkveil.operators.merge import merge
+from sparkveil.operators.merge import _in_cells, hot_keys, merge
 
 # Mask and hash vectors: text, keep 2, keep 3, SHA-256 of 'password' + text.
 VECTORS = [
@@ -64,7 +64,7 @@ def _small(spark):
 @pytest.mark.parametrize("salted", [False, True])
 def test_small_merge(spark, salted):
     left, right = _small(spark)
-    opts = {"min_hot_rows": 1, "hot_share": 0.2, "rows_per_bucket": 1} if salted else {}
+    opts = {"hot_share": 0.01, "pairs_per_task": 1} if salted else {}
     out = merge(left, right, "k", **opts)
     assert out.columns == ["k", "v_x", "v_y"]
     got = sorted(out.collect(), key=lambda r: (r.k is None, r.k or 0, r.v_x or "", r.v_y or ""))
@@ -91,7 +91,21 @@ def test_salted_merge_equals_plain_merge_on_tables(spark, sf_small, match_nulls)
 
     roster, visits = _tables(spark, sf_small)
     plain = merge(roster, visits, "member_no", match_nulls=match_nulls)
-    salted = merge(roster, visits, "member_no", match_nulls=match_nulls, min_hot_rows=1, hot_share=0.01,
-                   rows_per_bucket=7)
+    salted = merge(roster, visits, "member_no", match_nulls=match_nulls, hot_share=1e-3, pairs_per_task=20)
     assert plain.count() == salted.count()
     assert plain.exceptAll(salted).count() == 0 and salted.exceptAll(plain).count() == 0
+
+
+@pytest.mark.parametrize(("left_rows", "right_rows"), [(3000, 7000), (5, 90_000), (40_000, 2)])
+def test_hot_keys_are_dealt_by_pairs(spark, left_rows, right_rows):
+    limit = 10_000
+    left = spark.range(left_rows).select(F.lit("hot").alias("__left_key"), "id")
+    right = spark.range(right_rows).select(F.lit("hot").alias("__right_key"), "id")
+    counts = spark.createDataFrame([("hot", left_rows, right_rows), ("cold", 3, 5)], "key string, left_rows long, right_rows long")
+    (hot,) = hot_keys(counts, 1e-4, limit).collect()
+    grid = [F.lit(hot[c]).alias(c) for c in ("__down", "__across")]
+    down = _in_cells(left.select("*", *grid), ["id"], left=True).groupBy("__cell").count()
+    across = _in_cells(right.select("*", *grid), ["id"], left=False).groupBy("__cell").agg(F.count("*").alias("other"))
+    pairs = [r["count"] * r.other for r in down.join(across, "__cell").collect()]
+    assert sum(pairs) == left_rows * right_rows
+    assert max(pairs) <= 2 * limit  # hashing deals rows out almost evenly
