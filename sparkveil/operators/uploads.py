@@ -91,61 +91,76 @@ def raw_cells(records: DataFrame, shapes: DataFrame, names: DataFrame) -> DataFr
     cells = data.select(
         "upload_id",
         F.col("record_no").alias("row_no"),
-        F.posexplode(F.col("_names")).alias("_i", "_name"),
+        F.posexplode(F.col("_names")).alias("position", "_name"),
         "fields",
     ).select(
         "upload_id",
         "row_no",
+        "position",
         F.col("_name.final_name").alias("column_name"),
-        F.get(F.col("fields"), F.col("_i")).alias("raw"),
+        F.get(F.col("fields"), F.col("position")).alias("raw"),
     )
     value = F.when(F.col("raw").isin(*NA_TOKENS), F.lit(None).cast("string")).otherwise(F.col("raw"))
     return cells.withColumn("value", value)
 
 
+def type_counts(v: Column, mark: str = "") -> list[Column]:
+    """Aggregates that :func:`inferred_kind` decides a column's type from; ``mark`` ends their names."""
+    present = v.isNotNull()
+    counts = {
+        "nulls": ~present,
+        "_values": present,
+        "_not_bool": present & ~v.isin(*_BOOL),
+        "_not_int": present & (~v.rlike(_INT) | v.try_cast("bigint").isNull()),
+        "_not_float": present & ~v.rlike(_FLOAT),
+    }
+    return [F.count_if(found).alias(name + mark) for name, found in counts.items()]
+
+
+def inferred_kind(mark: str = "") -> tuple[Column, Column]:
+    """The type a default pandas load gives a column, and whether all its values are booleans."""
+    nulls, values, not_bool, not_int, not_float = (F.col(c + mark) for c in ("nulls", "_values", "_not_bool", "_not_int", "_not_float"))
+    kind = (
+        F.when(values == 0, "double")
+        .when(not_bool == 0, F.when(nulls == 0, "boolean").otherwise("string"))
+        .when(not_int == 0, F.when(nulls == 0, "bigint").otherwise("double"))
+        .when(not_float == 0, "double")
+        .otherwise("string")
+    )
+    return kind, (values > 0) & (not_bool == 0)
+
+
 def infer_types(cells: DataFrame, shapes: DataFrame, names: DataFrame) -> DataFrame:
     """Column types a default pandas load infers from the cells, with null counts.
 
     Every column of an accepted file has a row; one without any cells counts as all null.
     ``only_booleans`` is true where every value is one, also if nulls make the column a string.
     """
-    v = F.col("value")
-    present = v.isNotNull()
-    agg = cells.groupBy("upload_id", "column_name").agg(
-        F.count_if(~present).alias("nulls"),
-        F.count_if(present).alias("_values"),
-        F.count_if(present & ~v.isin(*_BOOL)).alias("_not_bool"),
-        F.count_if(present & (~v.rlike(_INT) | v.try_cast("bigint").isNull())).alias("_not_int"),
-        F.count_if(present & ~v.rlike(_FLOAT)).alias("_not_float"),
-    )
+    agg = cells.groupBy("upload_id", "column_name").agg(*type_counts(F.col("value")))
     accepted = shapes.where(F.col("status") == "accepted").select("upload_id")
     columns = names.join(accepted, "upload_id").select("upload_id", F.col("final_name").alias("column_name")).distinct()
     agg = columns.join(agg, ["upload_id", "column_name"], "left").na.fill(0)
-    all_null = F.col("_values") == 0
-    kind = (
-        F.when(all_null, "double")
-        .when(F.col("_not_bool") == 0, F.when(F.col("nulls") == 0, "boolean").otherwise("string"))
-        .when(F.col("_not_int") == 0, F.when(F.col("nulls") == 0, "bigint").otherwise("double"))
-        .when(F.col("_not_float") == 0, "double")
-        .otherwise("string")
-    )
-    only_booleans = ~all_null & (F.col("_not_bool") == 0)
+    kind, only_booleans = inferred_kind()
     return agg.select(
         "upload_id", "column_name", kind.alias("inferred_type"), "nulls", only_booleans.alias("only_booleans")
     )
 
 
-def tool_text(cells: DataFrame, types: DataFrame) -> DataFrame:
-    """Cells with ``value`` as the original tool prints it for its column's inferred type."""
-    v = F.col("value")
-    text = (
-        F.when(F.col("only_booleans"), F.initcap(v))
-        .when(F.col("inferred_type") == "bigint", v.try_cast("bigint").cast("string"))
-        .when(F.col("inferred_type") == "double", float_text(v.try_cast("double")))
+def text_as(v: Column, kind: Column, only_booleans: Column) -> Column:
+    """A value's text as the original tool prints it for a column of type ``kind``."""
+    return (
+        F.when(only_booleans, F.initcap(v))
+        .when(kind == "bigint", v.try_cast("bigint").cast("string"))
+        .when(kind == "double", float_text(v.try_cast("double")))
         .otherwise(v)
     )
+
+
+def tool_text(cells: DataFrame, types: DataFrame) -> DataFrame:
+    """Cells with ``value`` as the original tool prints it for its column's inferred type."""
+    text = text_as(F.col("value"), F.col("inferred_type"), F.col("only_booleans"))
     typed = cells.join(types.drop("nulls"), ["upload_id", "column_name"])
-    return typed.select("upload_id", "row_no", "column_name", text.alias("value"))
+    return typed.select("upload_id", "row_no", "position", "column_name", text.alias("value"))
 
 
 def mask_cells(cells: DataFrame, methods: dict[str, str], salt: str) -> DataFrame:
@@ -160,6 +175,12 @@ def mask_cells(cells: DataFrame, methods: dict[str, str], salt: str) -> DataFram
     return cells.withColumn("value", masked)
 
 
+def csv_field(c: Column) -> Column:
+    """A value as a CSV field, quoted only where it has to be: around commas, quotes, line ends and outer spaces."""
+    quoted = F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.coalesce(F.when(c.rlike('[,"\\r\\n]|^ | $'), quoted).otherwise(c), F.lit(""))
+
+
 def csv_lines(cells: DataFrame, names: DataFrame) -> DataFrame:
     """``upload_id, row_no, line``: each file's header as row 0, then its rows, as CSV text.
 
@@ -172,8 +193,7 @@ def csv_lines(cells: DataFrame, names: DataFrame) -> DataFrame:
     header = names.join(files, "upload_id").select(
         "upload_id", F.lit(0).cast("long").alias("row_no"), "position", quoted(F.col("final_name")).alias("field")
     )
-    order = names.select("upload_id", "position", F.col("final_name").alias("column_name"))
-    body = cells.join(order, ["upload_id", "column_name"]).select(
+    body = cells.select(
         "upload_id", "row_no", "position", F.coalesce(quoted(F.col("value")), F.lit("")).alias("field")
     )
     fields = F.array_sort(F.collect_list(F.struct("position", "field")))

@@ -108,7 +108,7 @@ def release_uploaded_csvs(spark: SparkSession, data_dir: str, salt: str = TOOL_S
     lines.select("upload_id", "line").write.partitionBy("upload_id").text(os.path.join(version, "files"))
     file_rejects(uploads, shapes).write.parquet(os.path.join(version, "quarantine"))
     mark_complete(spark, version)
-    return masked
+    return masked.drop("position")
 
 
 def infer_upload_schema(spark: SparkSession, data_dir: str) -> DataFrame:
