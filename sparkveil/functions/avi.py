@@ -13,6 +13,8 @@ import numpy as np
 
 PART_BYTES = 1_000_000_000
 CHUNK_HEADER = 8
+#: Bytes from which :meth:`AviLayout.read` knows a file's layout.
+HEAD_BYTES = 256
 
 
 def _chunk(kind: bytes, body: bytes) -> bytes:
@@ -94,3 +96,21 @@ class AviLayout:
         if self.done != self.frames:
             raise ValueError(f"{self.done} of {self.frames} frames were written")
         return self._part_index(len(self.parts) - 1)
+
+    def frame_at(self, frame: int) -> int:
+        """Where a frame's pixels begin in the file."""
+        part, place = divmod(frame, self.per_part)
+        return self.movi[part] + place * (self.size + CHUNK_HEADER) + CHUNK_HEADER
+
+    def pixels(self, stored: bytes) -> np.ndarray:
+        """BGR pixels of a stored frame."""
+        return np.frombuffer(stored, dtype=np.uint8).reshape(self.height, self.row)[::-1, : self.width * 3].reshape(self.height, self.width, 3)
+
+    @classmethod
+    def read(cls, start: bytes) -> AviLayout:
+        """The layout of a file that this class wrote, from its first ``HEAD_BYTES`` bytes."""
+        width, height = struct.unpack_from("<2I", start, 64)
+        scale, rate, _, frames = struct.unpack_from("<4I", start, 128)
+        if start[:4] != b"RIFF" or start[100:104] != b"strh" or not scale:
+            raise ValueError("not a video that this library wrote")
+        return cls(width, height, frames, rate // scale)

@@ -102,6 +102,30 @@ def blur_frames(frames: DataFrame, ksize: int = 99, sigma: float = 30.0, keep_pi
     return map_images(frames.select("clip_id", "frame_no", "width", "height", "data", "boxes"), run, BLURRED_SCHEMA)
 
 
+CHANGE_SCHEMA = "clip_id long, frame_no long, fps int, fps_exact double, boxes int, changed_inside double, changed_outside double"
+
+
+def change_by_boxes(frames: DataFrame) -> DataFrame:
+    """Mean absolute difference between ``data`` and ``original``, inside the frame's boxes and outside them.
+
+    Null where a frame has no such pixels.  A frame without its original, or with one of another size, differs by 255.
+    """
+
+    def run(row: dict) -> list[tuple]:
+        shape = row["height"], row["width"], 3
+        new = np.frombuffer(row["data"], dtype=np.uint8).reshape(shape).astype(np.int16)
+        same_size = row["original"] is not None and len(row["original"]) == len(row["data"])
+        change = np.abs(new - np.frombuffer(row["original"], dtype=np.uint8).reshape(shape)) if same_size else np.full(shape, 255)
+        boxes, inside = row["boxes"] or [], np.zeros(shape[:2], dtype=bool)
+        for b in boxes:
+            inside[b["y"] : b["y"] + b["h"], b["x"] : b["x"] + b["w"]] = True
+        means = [float(change[where].mean()) if where.any() else None for where in (inside, ~inside)]
+        return [(row["clip_id"], row["frame_no"], row["fps"], row["fps_exact"], len(boxes), *means)]
+
+    columns = ["clip_id", "frame_no", "fps", "fps_exact", "width", "height", "data", "original", "boxes"]
+    return map_images(frames.select(*columns), run, T.StructType.fromDDL(CHANGE_SCHEMA))
+
+
 @F.pandas_udf(T.LongType())
 def union_area(boxes: pd.Series) -> pd.Series:
     """Pixels covered by at least one box of each list, worked out on the grid of the boxes' edges."""

@@ -9,7 +9,7 @@ from sparkveil.operators import video as ops
 from sparkveil.operators.tracks import track_faces
 from sparkveil.session import release_dir
 from sparkveil.sources.csv_files import new_version
-from sparkveil.sources.media_files import write_videos
+from sparkveil.sources.media_files import read_videos, write_videos
 from sparkveil.tables import read_table
 
 CLIPS, FRAMES, BOXES = "clips", "clip_frames", "face_boxes"
@@ -127,8 +127,7 @@ def write_clip_videos(spark: SparkSession, data_dir: str, out_dir: str | None =
     frames = _readable_frames(spark, data_dir).select("clip_id", "frame_no", "width", "height", "data")
     plain = frames.withColumn("boxes", F.lit(0)).withColumn("failed", F.lit(False))
     written = _write(spark, data_dir, plain, "write_clip_videos", out_dir)
-    clips = read_table(spark, data_dir, CLIPS).select("clip_id", "fps_exact")
-    return written.join(clips, "clip_id").select(
+    return written.select(
         "clip_id", "frames_written", "first_frame", "last_frame", F.col("fps_exact").cast("int").alias("fps"),
         (F.col("frames_written") / F.col("fps_exact")).alias("duration_s"), "in_order",
     )
@@ -155,6 +154,14 @@ def blur_clip_faces(spark: SparkSession, data_dir: str, out_dir: str | None = No
     )
 
 
+def check_released_videos(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """Compare each frame of the released videos in ``folder`` with its original: how much changed in and outside the face boxes."""
+    originals = _readable_frames(spark, data_dir).select("clip_id", "frame_no", F.col("data").alias("original"))
+    released = read_videos(spark, folder)
+    boxes = ops.frame_box_arrays(_boxes(spark, data_dir))
+    return ops.change_by_boxes(released.join(originals, ["clip_id", "frame_no"], "left").join(boxes, ["clip_id", "frame_no"], "left"))
+
+
 def _found_faces(spark: SparkSession, data_dir: str, latest_only: bool) -> DataFrame:
     """Kept boxes per readable frame, stored as top, right, bottom, left."""
     _, keys, stops = _keys_and_stops(spark, data_dir)

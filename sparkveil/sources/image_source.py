@@ -6,8 +6,12 @@ work folder and their pixels come back under the same ids.
 
 from __future__ import annotations
 
+import re
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sparkveil.session import job_dir
 from sparkveil.sources.media_files import write_files
@@ -23,10 +27,42 @@ def needs_image_source(content: Column) -> Column:
     return F.coalesce(head.startswith("FFD8FF") | head.startswith("47494638") | interlaced, F.lit(False))
 
 
+#: The next JPEG marker in compressed data, where 00 and restart marks after FF are data.
+_MARKER = re.compile(rb"\xff+([^\x00\xff\xd0-\xd7])", re.DOTALL)
+_START_OF_SCAN, _END = 0xDA, 0xD9
+
+
+def jpeg_is_complete(data: bytes) -> bool:
+    """Whether a JPEG's own segments reach its end marker.
+
+    Without it, a picture would decode with a blank part.  Lengths are followed from segment to segment, so an
+    end marker of an embedded preview doesn't count, and data behind the picture doesn't matter.
+    """
+    at = 2
+    while found := _MARKER.match(data, at):
+        kind, at = found[1][0], found.end()
+        if kind == _END:
+            return True
+        if at + 2 > len(data):
+            return False
+        at += int.from_bytes(data[at : at + 2], "big")
+        if kind == _START_OF_SCAN:
+            following = _MARKER.search(data, at)
+            if not following:
+                return False
+            at = following.start()
+    return False
+
+
+@F.pandas_udf(T.BooleanType())
+def _jpegs_complete(contents: pd.Series) -> pd.Series:
+    return contents.map(jpeg_is_complete)
+
+
 def _complete(content: Column) -> Column:
-    """False for a JPEG without an end marker near its end, which would decode with a blank part."""
+    """False for a JPEG that breaks off."""
     jpeg = F.hex(F.substring(content, 1, 3)) == "FFD8FF"
-    return ~jpeg | F.decode(F.substring(content, -4096, 4096), "ISO-8859-1").contains("ÿÙ")
+    return F.when(jpeg, _jpegs_complete(F.when(jpeg, content).otherwise(F.lit(b"")))).otherwise(True)
 
 
 def decode_by_image_source(files: DataFrame) -> DataFrame | None:

@@ -16,7 +16,7 @@ import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkveil.functions.avi import AviLayout
+from sparkveil.functions.avi import HEAD_BYTES, AviLayout
 from sparkveil.session import ship_package
 
 
@@ -74,7 +74,7 @@ def write_files(files: DataFrame, folder: str) -> int:
 
 
 VIDEO_REPORT = (
-    "clip_id long, frames_written long, first_frame long, last_frame long, in_order boolean, "
+    "clip_id long, fps_exact double, frames_written long, first_frame long, last_frame long, in_order boolean, "
     "frames_with_faces long, boxes_blurred long, failed_frames long"
 )
 
@@ -84,7 +84,7 @@ def write_videos(frames: DataFrame, folder: str) -> DataFrame:
 
     ``frames`` has ``clip_id, frame_no, width, height, data`` (BGR bytes), ``total`` (the clip's
     number of frames), ``fps_exact``, ``boxes`` (a count) and ``failed``.  The file plays at the truncated
-    rate.  One task writes a clip, a frame at a time, so a clip of any length fits in memory.
+    rate, and ``written.parquet`` beside the videos keeps the exact one.  One task writes a clip, a frame at a time, so a clip of any length fits in memory.
     """
     spark = frames.sparkSession
     ship_package(spark)
@@ -98,7 +98,7 @@ def write_videos(frames: DataFrame, folder: str) -> DataFrame:
         def finish() -> pa.RecordBatch:
             new.stream.write(layout.end())
             new.finish()
-            return pa.RecordBatch.from_pylist([dict(zip(names, report))])
+            return pa.RecordBatch.from_pylist([report])
 
         for batch in batches:
             columns = [batch.column(n) for n in ("clip_id", "frame_no", "width", "height", "total", "fps_exact", "boxes", "failed", "data")]
@@ -110,16 +110,16 @@ def write_videos(frames: DataFrame, folder: str) -> DataFrame:
                     clip, new = clip_id, _NewFile(fs, f"{inner}/{clip_id}.avi")
                     layout = AviLayout(width, height, total, max(1, int(fps)))
                     new.stream.write(layout.start())
-                    report = [clip_id, 0, frame_no, frame_no, frame_no == 0, 0, 0, 0]
+                    report = dict.fromkeys(names, 0) | {"clip_id": clip_id, "fps_exact": fps, "first_frame": frame_no, "in_order": frame_no == 0}
                 pixels = np.frombuffer(data, dtype=np.uint8).reshape(height, width, 3)
                 for piece in layout.frame(pixels):
                     new.stream.write(piece)
-                report[4] = report[4] and frame_no == report[1]
-                report[1] += 1
-                report[3] = frame_no
-                report[5] += boxes > 0
-                report[6] += boxes
-                report[7] += failed
+                report["in_order"] = report["in_order"] and frame_no == report["frames_written"]
+                report["frames_written"] += 1
+                report["last_frame"] = frame_no
+                report["frames_with_faces"] += boxes > 0
+                report["boxes_blurred"] += boxes
+                report["failed_frames"] += failed
         if new is not None:
             yield finish()
 
@@ -127,3 +127,35 @@ def write_videos(frames: DataFrame, folder: str) -> DataFrame:
     ordered.mapInArrow(run, VIDEO_REPORT).write.parquet(f"{folder}/written.parquet")
     mark_complete(spark, folder)
     return spark.read.parquet(f"{folder}/written.parquet")
+
+
+def read_videos(spark: SparkSession, folder: str, frames_per_task: int = 250) -> DataFrame:
+    """Frames of the videos that :func:`write_videos` wrote below ``folder``, read from the files.
+
+    One row per frame: ``clip_id, frame_no, fps, fps_exact, width, height, data`` (BGR bytes).  Each task seeks to a
+    range of frames, so a long clip is read by many tasks.
+    """
+    ship_package(spark)
+    root = qualified(spark, folder)
+    clips = spark.read.parquet(f"{folder}/written.parquet").where("frames_written > 0")
+    first = F.explode(F.sequence(F.lit(0).cast("long"), F.col("frames_written") - 1, F.lit(frames_per_task).cast("long")))
+    ranges = clips.select("clip_id", "fps_exact", "frames_written", first.alias("first"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, inner = open_folder(root)
+        for batch in batches:
+            for row in batch.to_pylist():
+                with fs.open_input_file(f"{inner}/{row['clip_id']}.avi") as file:
+                    layout = AviLayout.read(file.read(HEAD_BYTES))
+                    for frame in range(row["first"], min(row["first"] + frames_per_task, layout.frames)):
+                        file.seek(layout.frame_at(frame))
+                        data = layout.pixels(file.read(layout.size)).tobytes()
+                        yield pa.RecordBatch.from_pylist([{
+                            "clip_id": row["clip_id"], "frame_no": frame, "fps": layout.fps, "fps_exact": row["fps_exact"],
+                            "width": layout.width, "height": layout.height, "data": data,
+                        }], schema=schema)
+
+    schema = pa.schema([("clip_id", pa.int64()), ("frame_no", pa.int64()), ("fps", pa.int32()), ("fps_exact", pa.float64()),
+                        ("width", pa.int32()), ("height", pa.int32()), ("data", pa.binary())])
+    spread = ranges.repartition(F.col("clip_id"), F.col("first"))
+    return spread.mapInArrow(run, "clip_id long, frame_no long, fps int, fps_exact double, width int, height int, data binary")

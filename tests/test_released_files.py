@@ -15,6 +15,7 @@ from sparkveil.functions.avi import AviLayout
 from sparkveil.functions.exif import read_camera_data, upright
 from sparkveil.functions.pixels import decode, to_bgr3
 from sparkveil.plans import camera, photos, uploads, video
+from sparkveil.session import release_dir
 from sparkveil.sources.csv_files import latest_version
 from sparkveil.sources.photos import decode_photos
 from sparkveil.tables import read_table
@@ -194,3 +195,38 @@ def test_uploads_are_released_masked(spark, tmp_path):
     names = ["name", " Phone ", "phone", "visits", "member", "rate"]
     assert len(parts) == 1 and lines == [names] + [[got[i, n] or "" for n in names] for i in (1, 2)]
     assert spark.read.parquet(f"{version}/quarantine").select("upload_id", "reason").collect() == [(2, "overlong_row")]
+
+
+def test_jpegs_with_data_behind_them_decode(spark):
+    """Phones append clips to photos; a preview inside a broken photo must not make it whole.  All made up."""
+    rng = np.random.default_rng(3)
+    jpeg = encoded(spark, rng.integers(0, 255, (40, 50, 3), dtype=np.uint8), "jpg")
+    preview = b"\xff\xe1" + (2 + len(jpeg)).to_bytes(2, "big") + jpeg
+    with_preview = jpeg[:2] + preview + jpeg[2:]
+    files = [(1, jpeg), (2, jpeg + rng.bytes(20_000)), (3, with_preview), (4, with_preview[:-40]), (5, jpeg[:-40] + bytes(9000))]
+    got = {r.file_id: r.status for r in decode_photos(spark.createDataFrame(files, "file_id long, content binary"), with_pixels=False).collect()}
+    assert [got[i] == "ok" for i in range(1, 6)] == [True, True, True, False, False]
+
+
+def test_released_videos_read_back(spark, sf_tiny, tmp_path):
+    report = {r.clip_id: r for r in video.blur_clip_faces(spark, sf_tiny, str(tmp_path)).collect()}
+    folder = latest_version(spark, str(tmp_path))
+    rows = video.check_released_videos(spark, sf_tiny, folder).collect()
+    clips = {r.clip_id: r for r in spark.read.parquet(f"{sf_tiny}/clips.parquet").collect()}
+    for clip_id, clip in clips.items():
+        own = sorted((r for r in rows if r.clip_id == clip_id), key=lambda r: r.frame_no)
+        assert [r.frame_no for r in own] == list(range(report[clip_id].frames_written))
+        assert all((r.fps, r.fps_exact) == (int(clip.fps_exact), clip.fps_exact) for r in own)
+        assert sum(r.boxes for r in own) == report[clip_id].boxes_blurred
+    assert all(not r.changed_outside for r in rows) and any(r.changed_inside for r in rows)
+    assert all((r.changed_inside is None) == (r.boxes == 0) for r in rows)
+
+
+def test_repeated_header_names_keep_their_fields(spark, tmp_path):
+    upload = (1, "x.csv", "a,a,a.1\n1,2,3\n")
+    data = tmp_path / "upload_files.parquet"
+    spark.createDataFrame([upload], "upload_id long, path string, content string").write.parquet(str(data))
+    uploads.release_uploaded_csvs(spark, str(tmp_path)).collect()
+    version = latest_version(spark, release_dir(spark, "uploaded_csvs"))
+    lines = [r.value for r in spark.read.text(f"{version}/files/upload_id=1").collect()]
+    assert lines == ['"a","a.1","a.1"', '"1","2","3"']
