@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkveil.functions.text import METHOD_KEEP2, METHOD_SHA256, NULL_TEXT, mask_prefix, salted_sha256, value_text
 from sparkveil.operators.anonymize import anonymize
+from sparkveil.operators.grouping import group_people
 from sparkveil.operators.merge import common_columns, key_profile, merge, merge_provenance
 from sparkveil.operators.policy import column_catalog, effective_policy, policy_for, policy_rejects
 from sparkveil.operators.profiling import (
@@ -91,6 +92,32 @@ def roster_singling_out_risk(spark: SparkSession, data_dir: str, salt: str = TOO
     return risk.select(F.col("_row").alias("record_id"), "people", "group_rows", "singled_out")
 
 
+def whole_date(text: str) -> Column:
+    """A date written year, month, day with ``-`` or ``/``; null for any other text."""
+    plain = F.when(F.col(text).rlike(r"^[0-9]{4}([-/])[0-9]{1,2}\1[0-9]{1,2}$"), F.translate(text, "/", "-"))
+    return F.try_to_date(plain, "y-M-d")
+
+
+def release_roster_in_groups(spark: SparkSession, data_dir: str, k: int = 5, salt: str = TOOL_SALT) -> DataFrame:
+    """Release the roster with ages and join dates as ranges that at least ``k`` people share, and without names."""
+    roster = read_table(spark, data_dir, ROSTER)
+    policy = policy_for(effective_policy(read_table(spark, data_dir, RULES), _catalog(spark, data_dir)), ROSTER)
+    days = F.date_diff(whole_date("joined"), F.lit("1970-01-01").cast("date"))
+    traits = roster.select(F.col("record_id").alias("_row"), F.col(MERGE_KEY).alias("_person"), F.col("age").alias("_age"), days.alias("_days"))
+    groups = group_people(traits, "_person", ["_age", "_days"], k)
+    same = [traits[c].eqNullSafe(groups[c]) for c in ("_person", "_age", "_days")]
+    placed = traits.join(groups, same[0] & same[1] & same[2]).select("_row", *[c for c in groups.columns if c.endswith(("_from", "_to"))])
+    policy = {c: m for c, m in policy.items() if c not in ("name", "age", "joined")}
+    released = anonymize(roster.withColumn("_row", F.col("record_id")), policy, salt).join(placed, "_row")
+    date = lambda c: F.date_add(F.lit("1970-01-01").cast("date"), F.col(c).cast("int"))
+    text = {f.name: value_text(F.col(f.name), f.dataType, None).alias(f.name) for f in released.schema.fields if f.name in ("balance", "is_member")}
+    return _release(spark, released.select(
+        "record_id", MERGE_KEY, F.lit("**").alias("name"), "phone",
+        F.col("_age_from").cast("int").alias("age_from"), F.col("_age_to").cast("int").alias("age_to"),
+        date("_days_from").alias("joined_from"), date("_days_to").alias("joined_to"), text["balance"], text["is_member"], "note", "updated_at",
+    ), "roster_in_groups")
+
+
 def anonymize_visit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Release the visit log under the effective masking policy (repeated rows kept)."""
     return release_with_policy(spark, data_dir, VISITS)
