@@ -23,7 +23,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkveil.llm.groups import group_bounds, pieces, ready, stored, whole_groups
+from sparkveil.llm.groups import bit_set, group_bounds, pieces, ready, stored, whole_groups
 
 #: Bits that hold the hashes of phrases worth counting: 16 MB, whatever the corpus.
 #: A fuller set lets more rare phrases through to the exact count, and never drops a frequent one.
@@ -31,7 +31,7 @@ SLOTS = 2**27
 #: Number of shards, each mined by many tasks.
 SHARDS = 8
 #: Texts are read together up to about so many bytes, and phrases counted per lot before they are shuffled.
-COUNTED_BYTES = 32_000_000
+COUNTED_BYTES = 10_000_000
 #: Byte that stands for the end of a piece. UTF-8 text never holds it.
 BREAK = b"\xff"
 #: Lower-cases A-Z and turns what ends a piece into BREAK.
@@ -59,7 +59,7 @@ def _read(batches: Iterable[pa.RecordBatch], longest: int) -> Iterator[tuple[str
         for lang in batch["lang"].unique().to_pylist():
             texts = batch.filter(pa.compute.equal(batch["lang"], lang))["text"].cast(pa.binary()).to_pylist()
             words = (BREAK + BREAK.join(t for t in texts if t) + BREAK).translate(LETTERS).replace(BREAK, b" \xff ").split()
-            if len(known.numbers) > 2_000_000:
+            if len(known.numbers) > 500_000:
                 known = _Words()
             ids = known.number(words)
             own, inside = known.hashes[ids], ids != known.numbers[BREAK]
@@ -131,16 +131,6 @@ def _frequent(least: int):
     return run
 
 
-def _bit_set(frequent: DataFrame, before: bytes | None = None) -> bytes:
-    """The slots of the hashes in ``frequent``, gathered by Spark, on top of those set before."""
-    slot = F.shiftrightunsigned("phrase", 37) + 1
-    parts = frequent.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
-    bits = np.frombuffer(before or bytes(SLOTS // 8), np.uint8).copy()
-    for bucket, part in parts.toLocalIterator():
-        bits[(bucket - 1) * 4096 : bucket * 4096] |= np.frombuffer(part, np.uint8)
-    return bits.tobytes()
-
-
 def _count(longest: int, kept: Broadcast):
     """Exact counts of the candidates in each lot; the empty phrase counts all words."""
 
@@ -185,8 +175,13 @@ def phrase_counts(docs: DataFrame, support: int = 30, longest: int = 4, shards:
         found = texts.mapInArrow(_mine(longest, shards, buckets, pairs), "bucket int, shard int, phrases binary, places binary")
         return found.repartition("bucket").sortWithinPartitions("bucket", "shard").mapInArrow(_frequent(local), "phrase long")
 
-    short = _bit_set(mined(None))
-    kept = _bit_set(mined(spark.sparkContext.broadcast(short)), short) if longest > 2 else short
+    def slots(phrases: DataFrame) -> bytes:
+        return bit_set(phrases.select(F.shiftrightunsigned("phrase", 37)), SLOTS)
+
+    kept = slots(mined(None))
+    if longest > 2:
+        more = slots(mined(spark.sparkContext.broadcast(kept)))
+        kept = (np.frombuffer(kept, np.uint8) | np.frombuffer(more, np.uint8)).tobytes()
     counted = texts.mapInArrow(_count(longest, spark.sparkContext.broadcast(kept)), "lang string, phrase string, words int, places long")
     return counted.groupBy("lang", "phrase", "words").agg(F.sum("places").alias("places")).where((F.col("places") >= support) | (F.col("words") == 0))
 

@@ -56,6 +56,19 @@ def split_large_groups(rows: DataFrame, group: str, member: str, limit: int) ->
     )
 
 
+def bit_set(slots: DataFrame, size: int) -> bytes:
+    """A set of ``size`` bits with those set that the only column of ``slots`` names; Spark puts the bits together.
+
+    Bit ``n`` is bit ``n % 8`` of byte ``n // 8``.  The result has ``size / 8`` bytes however many rows there are.
+    """
+    slot = F.col(slots.columns[0]) + 1
+    parts = slots.groupBy(F.bitmap_bucket_number(slot)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)))
+    bits = bytearray(max(size // 8, 4096))
+    for bucket, part in parts.toLocalIterator():
+        bits[(bucket - 1) * 4096 : bucket * 4096] = part
+    return bytes(bits)
+
+
 def pieces(batches: Iterable[pa.RecordBatch], text: str, size: int = 4_000_000) -> Iterator[pa.RecordBatch]:
     """The batches cut so that the texts in column ``text`` add up to about ``size`` bytes at most; no text is cut."""
     for batch in batches:

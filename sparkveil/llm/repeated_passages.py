@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkveil.llm.groups import group_bounds, pieces, ready, stored, whole_groups
+from sparkveil.llm.groups import bit_set, group_bounds, pieces, ready, stored, whole_groups
 
 #: Length of the hashed grams that name the groups of passages.
 GRAM = 32
@@ -276,12 +276,7 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     spark = ready(docs)
     texts = docs.select(text_key().alias("key"), "text")
     groups = texts.mapInArrow(_group_counts(length), "group long, passages int").groupBy("group").agg(F.sum("passages").alias("passages"))
-    slot = F.pmod("group", F.lit(SLOTS))
-    filled = groups.where("passages > 1").groupBy(F.bitmap_bucket_number(slot + 1).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot + 1)).alias("bits"))
-    bits = bytearray(SLOTS // 8)
-    for bucket, part in filled.toLocalIterator():
-        bits[(bucket - 1) * 4096 : bucket * 4096] = part
-    kept = spark.sparkContext.broadcast(bytes(bits))
+    kept = spark.sparkContext.broadcast(bit_set(groups.where("passages > 1").select(F.pmod("group", F.lit(SLOTS))), SLOTS))
     passages = stored(texts.mapInArrow(_passages(length, kept), "group long, id binary, passage binary, places array<struct<key: binary, start: int>>"), "passages")
     rows = passages.select("group", "id", "passage", F.least(F.size("places"), F.lit(2)).alias("copies"))
     marked = (
