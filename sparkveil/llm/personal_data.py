@@ -10,14 +10,17 @@ it has, so that few texts prove less than many, and prove more in a large corpus
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import islice
 from zlib import crc32
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkveil.llm.groups import ready, stored
+from sparkveil.llm.groups import bit_set, ready, stored
 
 #: Kinds of spans, in the order in which they are listed; the last one is found by co-occurrence.
 KINDS = ("email", "ip", "card", "phone", "term")
@@ -25,8 +28,8 @@ Span = tuple[int, int, int]
 
 #: Words at either side of an entity that count as near.
 NEAR_WORDS = 8
-#: Places in the largest table that tells which words to look up.
-MOST_PLACES = 1 << 26
+#: Bits of the sets that tell which words to look up: 16 MB each.  A fuller set lets more words through to the exact joins.
+SLOTS = 2**27
 WORD = re.compile(r"\w+")
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]+\Z")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -89,23 +92,66 @@ def _mentions(text: str, spans: list[Span]) -> Iterator[tuple[str, str]]:
     """(entity, word) for the words near each entity."""
     for kind, start, end in spans:
         entity = f"{KINDS[kind]}:{text[start:end].lower() if kind < 2 else re.sub('[^0-9]', '', text[start:end])}"
-        before = WORD.findall(text, max(0, start - 30 * NEAR_WORDS), start)[-NEAR_WORDS:]
-        after = WORD.findall(text, end, end + 30 * NEAR_WORDS)[:NEAR_WORDS]
+        after = [m[0] for m in islice(WORD.finditer(text, end), NEAR_WORDS)]
+        size = 30 * NEAR_WORDS
+        # The first word that is read may be cut, so one more is looked for.
+        while len(before := WORD.findall(text, max(0, start - size), start)) <= NEAR_WORDS and size < start:
+            size *= 4
+        before = before[-NEAR_WORDS:]
         for word in {w.lower() for w in before + after}:
             yield entity, word
 
 
-def _lookup_table(limits: DataFrame) -> bytes:
-    """For each hash of a ``term``, the bits of its ``most`` texts; 0 where no term has the hash."""
-    size = 1 << 10
-    count = limits.count()
-    while size < min(8 * count, MOST_PLACES):
-        size *= 2
-    table = bytearray(size)
-    places = limits.groupBy(F.pmod(F.crc32(F.encode("term", "utf-8")), F.lit(size))).agg(F.ceil(F.log2(F.max("most") + 1)).cast("int"))
-    for place, bits in places.toLocalIterator():
-        table[place] = max(1, bits)
-    return bytes(table)
+def _known(bits: Broadcast) -> dict[str, bool]:
+    """Tells for each word whether its slot is set, worked out once per word."""
+
+    class Known(dict):
+        def __missing__(self, word: str) -> bool:
+            slot = crc32(word.encode()) % SLOTS
+            value = self[word] = bool(bits.value[slot >> 3] >> (slot & 7) & 1)
+            return value
+
+    return Known()
+
+
+def _word_slots(terms: DataFrame) -> DataFrame:
+    return terms.select(F.pmod(F.crc32(F.encode("term", "utf-8")), F.lit(SLOTS)))
+
+
+def _count_texts(words: Broadcast, repeated: Broadcast):
+    """In how many texts each looked-up word stands; texts that may have copies are listed, so that copies count once."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _known(words)
+        for batch in batches:
+            counts: Counter[tuple[str, int | None]] = Counter()
+            for text_id, text in zip(batch["text_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
+                slot = (text_id % 2**64) >> 37
+                own = text_id if repeated.value[slot >> 3] >> (slot & 7) & 1 else None
+                counts.update((word, own) for word in {w.lower() for w in WORD.findall(text)} if known[word])
+            yield pa.record_batch({
+                "term": pa.array([t for t, _ in counts], pa.string()), "text_id": pa.array([i for _, i in counts], pa.int64()), "texts": pa.array(list(counts.values()), pa.int64()),
+            })
+
+    return run
+
+
+def _find_places(words: Broadcast):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _known(words)
+        for batch in batches:
+            ids, terms, spans = [], [], []
+            for text_id, text in zip(batch["text_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
+                places: dict[str, list[dict]] = {}
+                for match in WORD.finditer(text):
+                    if known[word := match[0].lower()]:
+                        places.setdefault(word, []).append({"start": match.start(), "end": match.end()})
+                ids += [text_id] * len(places)
+                terms += places
+                spans += places.values()
+            yield pa.record_batch({"text_id": pa.array(ids, pa.int64()), "term": pa.array(terms, pa.string()), "places": pa.array(spans, PLACES)})
+
+    return run
 
 
 def disclosing_words(docs: DataFrame, found: DataFrame, threshold: float) -> DataFrame:
@@ -124,31 +170,17 @@ def disclosing_words(docs: DataFrame, found: DataFrame, threshold: float) -> Dat
     # A word occurs at least where it stands near any entity, which already rules out common words.
     pairs = pairs.join(entities, "entity").where(F.col("with_entity") < total).join(beside, "term").withColumn("most", most)
     limits = stored(pairs.where("beside <= most").groupBy("term").agg(F.max("most").alias("most")), "disclosing_limits")
-    table = _lookup_table(limits)
 
-    def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = len(table) - 1
-        for batch in batches:
-            uses: dict[str, dict[int, list[dict]]] = {}
-            for text_id, text in zip(batch.column("text_id").to_pylist(), batch.column("text").to_pylist()):
-                places: dict[str, list[dict]] = {}
-                for match in WORD.finditer(text):
-                    word = match[0].lower()
-                    if table[crc32(word.encode()) & last]:
-                        places.setdefault(word, []).append({"start": match.start(), "end": match.end()})
-                for word, own in places.items():
-                    texts = uses.setdefault(word, {})
-                    # One text more than a disclosing word may have is enough to rule it out.
-                    if len(texts) <= 1 << table[crc32(word.encode()) & last]:
-                        texts[text_id] = own
-            rows = [(text_id, word, own) for word, texts in uses.items() for text_id, own in texts.items()]
-            columns = list(zip(*rows)) or [(), (), ()]
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.string(), PLACES))], ["text_id", "term", "places"])
-
-    words = docs.select(F.xxhash64("text").alias("text_id"), "text").mapInArrow(look_up, "text_id long, term string, places array<struct<start:int,end:int>>")
-    uses = stored(words.join(limits, "term").dropDuplicates(["term", "text_id"]), "term_uses")
-    strong = uses.groupBy("term").agg(F.count("*").alias("texts"), F.first("most").alias("most")).where("texts <= most")
-    return uses.join(strong.select("term"), "term", "left_semi").select("text_id", "term", "places")
+    # Texts are counted first, and places fetched only for the few words that pass.
+    share = lambda slots: docs.sparkSession.sparkContext.broadcast(bit_set(slots, SLOTS))
+    copies = found.groupBy("text_id").count().where("count > 1").select(F.shiftrightunsigned("text_id", 37))
+    texts = docs.select(F.xxhash64("text").alias("text_id"), "text")
+    uses = texts.mapInArrow(_count_texts(share(_word_slots(limits)), share(copies)), "term string, text_id long, texts long")
+    once = uses.groupBy("term", "text_id").agg(F.when(F.col("text_id").isNull(), F.sum("texts")).otherwise(1).alias("texts"))
+    counted = once.groupBy("term").agg(F.sum("texts").alias("texts"))
+    strong = stored(counted.join(limits, "term").where("texts <= most").select("term"), "disclosing_terms")
+    places = texts.mapInArrow(_find_places(share(_word_slots(strong))), "text_id long, term string, places array<struct<start:int,end:int>>")
+    return places.join(strong, "term").dropDuplicates(["term", "text_id"]).select("text_id", "term", "places")
 
 
 def _all_spans(docs: DataFrame, threshold: float) -> DataFrame:
