@@ -7,7 +7,7 @@ middle, and lag-one serial correlation.  A token is cleared, as an identifier or
 the tests reject randomness under a false-discovery limit, set for each band of lengths, since short
 tokens prove less.  So at most that share of the cleared tokens is expected to be random.
 
-All work is DataFrame expressions: one pass counts test results, one finds the spans.  No rows are shuffled.
+All work is DataFrame expressions: one pass counts the test results of distinct tokens, one finds the spans.
 """
 
 from __future__ import annotations
@@ -71,19 +71,18 @@ def _random_chance(token: Column) -> Column:
     body = F.translate(F.rtrim(F.translate(token, "=", " ")), "-_", "+/")
     begin = F.struct(body.alias("body"), alphabet.alias("alphabet"))
 
+    # Each letter is cut out once, so that a token of any length takes time in proportion.
     def tests(given: Column) -> Column:
-        letters = F.transform(F.sequence(F.lit(1), F.length(given.body)), lambda i: F.substring(given.body, i, F.lit(1)))
-        codes = F.transform(letters, lambda c: F.position(c, given.alphabet) - 1)
-        return F.struct(letters.alias("letters"), codes.alias("codes"), F.length(given.alphabet).cast("double").alias("size"))
+        codes = F.transform(F.regexp_extract_all(given.body, F.lit("."), F.lit(0)), lambda c: F.position(c, given.alphabet) - 1)
+        return F.struct(given.body.alias("body"), given.alphabet.alias("alphabet"), codes.alias("codes"), F.length(given.alphabet).cast("double").alias("size"))
 
     return F.get(F.transform(F.transform(F.array(begin), tests), _combined), 0)
 
 
 def _combined(t: Column) -> Column:
     n, size = F.size(t.codes).cast("double"), t.size
-    repeats = F.aggregate(
-        F.array_distinct(t.codes), F.lit(0.0), lambda s, c: s + F.pow(F.size(F.filter(t.codes, lambda x: x == c)), F.lit(2.0))
-    )
+    uses = lambda c: F.length(t.body) - F.length(F.replace(t.body, c, F.lit("")))
+    repeats = F.aggregate(F.regexp_extract_all(t.alphabet, F.lit("."), F.lit(0)), F.lit(0.0), lambda s, c: s + F.pow(uses(c), F.lit(2.0)))
     even = (size / n * repeats - n - (size - 1)) / F.sqrt(2 * (size - 1) * (n - 1) / n)
     steps = F.sequence(F.lit(1), F.size(t.codes) - 1)
     high = F.size(F.filter(t.codes, lambda x: x >= size / 2)).cast("double")
@@ -101,7 +100,7 @@ def _combined(t: Column) -> Column:
 
 
 def _tested(text: Column) -> Column:
-    """Long mixed tokens as ``array<struct<start, kind, end, band, level>>``; level grows as the p-value shrinks."""
+    """Long mixed tokens as ``array<struct<start, kind, end, band, level, id>>``; level grows as the p-value shrinks, ``id`` is the token's."""
     mixed = F.filter(_spans(text, "random"), lambda s: s.token.rlike("[0-9]") & s.token.rlike("[A-Za-z]"))
     return F.transform(
         mixed,
@@ -111,6 +110,7 @@ def _tested(text: Column) -> Column:
             s.end.alias("end"),
             sum((F.length(s.token) >= b).cast("int") for b in BANDS).alias("band"),
             F.least(F.lit(LOG_STEPS), F.floor(-F.log10(_random_chance(s.token)) / LOG_STEP)).cast("int").alias("level"),
+            F.xxhash64(s.token).alias("id"),
         ),
     )
 
@@ -137,7 +137,8 @@ def with_secrets(docs: DataFrame, share: float = 0.05, text_col: str = "text", n
     has the new one's name is replaced.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    seen = docs.select(F.explode(_tested(text)).alias("t")).groupBy("t.band", "t.level").count().collect()
+    # A token counts as one test however many texts hold it.
+    seen = docs.select(F.explode(_tested(text)).alias("t")).select("t.band", "t.level", "t.id").distinct().groupBy("band", "level").count().collect()
     value = lambda s: F.length(F.regexp_extract(s.token, PATTERNS["assign"], 2))
     base = F.concat(
         F.filter(_spans(text, "assign"), lambda s: value(s) >= LEAST_VALUE),
