@@ -38,6 +38,13 @@ def _decoded_training(spark: SparkSession, data_dir: str, with_pixels: bool = Tr
     return decoded.where(F.col("status") == "ok"), decoded.where(F.col("status") != "ok")
 
 
+def training_tensors(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
+    """``file_id, tensor`` of the readable photos of one split, normalized, 3 x 64 x 64."""
+    files = training_files(read_table(spark, data_dir, PHOTOS)).where(F.col("split") == split)
+    results = map_images(decode_photos(files, carry=("split", "path")), ops.tensor_or_error, ops.TENSOR_OR_ERROR_SCHEMA)
+    return results.where("error IS NULL").select("file_id", "tensor")
+
+
 def build_gan_training_set(
     spark: SparkSession, data_dir: str, profile: str = "A", epochs: int = 3, seed: int = 42, out_dir: str | None = None
 ) -> DataFrame:
