@@ -13,6 +13,7 @@ from sparkveil.plans.incremental import release_increment, released_table
 from sparkveil.plans.uploads import ingest_cells
 from sparkveil.streaming.common import file_stream
 from sparkveil.streaming.frames import blur_stream
+from sparkveil.streaming.ordered_frames import release_frames
 from sparkveil.streaming.uploads import ingest_stream
 from sparkveil.streaming.visits import release_stream
 from sparkveil.tables import read_table
@@ -101,3 +102,23 @@ def test_incremental_release_equals_full_release(spark, sf_small):
     table = released_table(spark, root, full.schema)
     assert table.count() == full.count()
     assert table.exceptAll(full).count() == 0
+
+
+def test_frames_are_passed_on_in_order_however_they_arrive(spark, sf_tiny):
+    """Three batches, the last one after a restart, give what one pass over the whole table gives."""
+    frames = read_table(spark, sf_tiny, "clip_frames")
+    src, root = tempfile.mkdtemp(prefix="ordered-source-"), tempfile.mkdtemp(prefix="ordered-frames-")
+    for i, path in enumerate(_stage(frames, "arrived_at", 3, tempfile.mkdtemp(prefix="ordered-parts-"))):
+        spark.read.parquet(path).write.mode("append").parquet(os.path.join(src, "in"))
+        if i:
+            out = release_frames(spark, file_stream(spark, os.path.join(src, "in"), max_files_per_trigger=1), root)
+    want = {(r.clip_id, r.frame_no) for r in video.sequence_clip_frames(spark, sf_tiny).collect()}
+    rows = out.collect()
+    assert len(rows) == len(want) and {(r.clip_id, r.frame_no) for r in rows} == want
+    arrived = {}
+    for r in frames.select("clip_id", "frame_no", F.unix_micros(F.col("arrived_at").cast("timestamp")).alias("at")).collect():
+        arrived[r.clip_id, r.frame_no] = min(r["at"], arrived.get((r.clip_id, r.frame_no), r["at"]))
+    for r in rows:
+        assert r.released_at == max(arrived[r.clip_id, n] for n in range(r.frame_no + 1))
+    originals = {(r.clip_id, r.frame_no): r.data for r in frames.collect()}
+    assert all(r.data == originals[r.clip_id, r.frame_no] for r in rows)
