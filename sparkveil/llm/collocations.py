@@ -27,9 +27,9 @@ from sparkveil.llm.groups import bit_set, group_bounds, pieces, ready, stored, w
 
 #: Bits that hold the hashes of phrases worth counting: 16 MB, whatever the corpus.
 #: A fuller set lets more rare phrases through to the exact count, and never drops a frequent one.
-SLOTS = 2**27
-#: Number of shards, each mined by many tasks.
-SHARDS = 8
+SLOT_BITS = 27
+#: Number of shards, each mined by many tasks; fewer shards are mined at a higher support.
+SHARDS = 3
 #: Texts are read together up to about so many bytes, and phrases counted per lot before they are shuffled.
 COUNTED_BYTES = 10_000_000
 #: Byte that stands for the end of a piece. UTF-8 text never holds it.
@@ -74,7 +74,7 @@ def _read(batches: Iterable[pa.RecordBatch], longest: int) -> Iterator[tuple[str
 
 
 def _has(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    slot = (hashes >> np.uint64(37)).astype(np.int64)
+    slot = (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
     return (bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
 
 
@@ -87,46 +87,49 @@ def _pairs_frequent(bits: np.ndarray, phrases: list[np.ndarray], whole: list[np.
     return out
 
 
-def _mine(longest: int, shards: int, buckets: int, pairs: Broadcast | None):
+def _mine(longest: int, shards: int, bits: int, pairs: Broadcast | None):
     """Hashes of phrases with their counts in a shard: words and pairs, or longer phrases if ``pairs`` are known.
 
-    The hashes come sorted, packed into one row for each of ``buckets`` equal parts of their range.
+    The first ``bits`` bits of a hash name its bucket, and the next 32 are kept: one packed row for each bucket.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The same partition holds the same rows whenever its task is run again.
         shard = TaskContext.get().partitionId() % shards
-        bounds = (np.arange(1, buckets) * (2**64 / buckets)).astype(np.uint64)
+        buckets = 1 << bits
+        bounds = np.arange(1, buckets, dtype=np.uint64) << np.uint64(64 - bits)
         for _, _, _, phrases, whole in _read(batches, longest if pairs else 2):
             if pairs:
                 whole = _pairs_frequent(np.frombuffer(pairs.value, np.uint8), phrases, whole)[2:]
                 phrases = phrases[2:]
             found, places = np.unique(np.concatenate([p[w] for p, w in zip(phrases, whole, strict=True)]), return_counts=True)
             cuts = [0, *np.searchsorted(found, bounds).tolist(), len(found)]
-            parts = [(found[a:b].tobytes(), places[a:b].astype(np.int32).tobytes()) for a, b in pairwise(cuts)]
+            found = (found >> np.uint64(32 - bits)).astype(np.uint32)
+            parts = [(i, found[a:b].tobytes(), places[a:b].astype(np.int32).tobytes()) for i, (a, b) in enumerate(pairwise(cuts)) if a < b]
             yield pa.record_batch({
-                "bucket": np.arange(buckets, dtype=np.int32), "shard": np.full(buckets, shard, np.int32),
-                "phrases": pa.array([p for p, _ in parts], pa.binary()), "places": pa.array([c for _, c in parts], pa.binary()),
+                "bucket": pa.array([i for i, _, _ in parts], pa.int32()), "shard": np.full(len(parts), shard, np.int32),
+                "phrases": pa.array([p for _, p, _ in parts], pa.binary()), "places": pa.array([c for _, _, c in parts], pa.binary()),
             })
 
     return run
 
 
-def _frequent(least: int):
-    """Hashes that some shard holds in ``least`` places, from packed rows sorted by bucket and shard."""
+def _frequent(least: int, bits: int):
+    """Slots of the phrases that some shard holds in ``least`` places, from packed rows sorted by bucket and shard."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "bucket", rows=1):
             group = np.asarray(table["bucket"]).astype(np.int64) << 32 | np.asarray(table["shard"])
             for first, stop in pairwise(group_bounds(group).tolist()):
                 part = table.slice(first, stop - first)
-                phrase = np.frombuffer(b"".join(part["phrases"].to_pylist()), np.int64)
+                phrase = np.frombuffer(b"".join(part["phrases"].to_pylist()), np.uint32)
                 places = np.frombuffer(b"".join(part["places"].to_pylist()), np.int32)
                 order = np.argsort(phrase)
                 phrase = phrase[order]
                 starts = group_bounds(phrase)[:-1]
                 total = np.add.reduceat(places[order], starts) if len(phrase) else places
-                yield pa.record_batch({"phrase": phrase[starts[total >= least]] if len(phrase) else phrase})
+                kept = phrase[starts[total >= least]] if len(phrase) else phrase
+                yield pa.record_batch({"slot": (group[first] >> 32 << 32 | kept.astype(np.int64)) >> (bits + 32 - SLOT_BITS)})
 
     return run
 
@@ -169,18 +172,16 @@ def phrase_counts(docs: DataFrame, support: int = 30, longest: int = 4, shards:
     spark = ready(docs)
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     local = -(-support // shards)  # one of the shards holds at least this many of the places
-    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # A bucket for each task that counts; at most so many that a packed row is worth its while.
+    bits = min(14, int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length())
 
     def mined(pairs: Broadcast | None) -> DataFrame:
-        found = texts.mapInArrow(_mine(longest, shards, buckets, pairs), "bucket int, shard int, phrases binary, places binary")
-        return found.repartition("bucket").sortWithinPartitions("bucket", "shard").mapInArrow(_frequent(local), "phrase long")
+        found = texts.mapInArrow(_mine(longest, shards, bits, pairs), "bucket int, shard int, phrases binary, places binary")
+        return found.repartition("bucket").sortWithinPartitions("bucket", "shard").mapInArrow(_frequent(local, bits), "slot long")
 
-    def slots(phrases: DataFrame) -> bytes:
-        return bit_set(phrases.select(F.shiftrightunsigned("phrase", 37)), SLOTS)
-
-    kept = slots(mined(None))
+    kept = bit_set(mined(None), 2**SLOT_BITS)
     if longest > 2:
-        more = slots(mined(spark.sparkContext.broadcast(kept)))
+        more = bit_set(mined(spark.sparkContext.broadcast(kept)), 2**SLOT_BITS)
         kept = (np.frombuffer(kept, np.uint8) | np.frombuffer(more, np.uint8)).tobytes()
     counted = texts.mapInArrow(_count(longest, spark.sparkContext.broadcast(kept)), "lang string, phrase string, words int, places long")
     return counted.groupBy("lang", "phrase", "words").agg(F.sum("places").alias("places")).where((F.col("places") >= support) | (F.col("words") == 0))
