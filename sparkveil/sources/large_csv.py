@@ -13,6 +13,7 @@ Both keep one small row per range on Spark's driver, and no text.
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Iterator
 
@@ -111,12 +112,9 @@ def write_one_file(rows: DataFrame, path: str) -> DataFrame:
     for block, count, size in sorted(sizes):
         places[block] = row_no, at
         row_no, at = row_no + count, at + size
-    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
-    hpath = jvm.org.apache.hadoop.fs.Path
-    fs = hpath(target).getFileSystem(conf)
-    fs.mkdirs(hpath(folder))
     if shared:
-        fs.create(hpath(new), False).close()
+        os.makedirs(_local_path(folder), exist_ok=True)
+        open(_local_path(new), "xb").close()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, stream, row, byte = None, None, 0, 0
@@ -139,16 +137,19 @@ def write_one_file(rows: DataFrame, path: str) -> DataFrame:
 
     ordered = rows.select("block", "no", "text").repartition("block").sortWithinPartitions("block", "no")
     report = ordered.mapInArrow(run, "row_no long, start_byte long, record string").checkpoint(eager=True)
-    if not shared and places:
+    if shared:
+        os.replace(_local_path(new), _local_path(target))
+    elif places:
+        hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        fs = hpath(target).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         first, *others = [hpath(f"{new}/{byte:020d}") for _, byte in sorted(places.values())]
         if others:
             parts = spark.sparkContext._gateway.new_array(hpath, len(others))
             for i, part in enumerate(others):
                 parts[i] = part
             fs.concat(first, parts)
-        fs.rename(first, hpath(target))
-    elif not fs.rename(hpath(new), hpath(target)):
-        raise OSError(f"{path} could not be put in place")
+        if not fs.rename(first, hpath(target)):
+            raise OSError(f"{path} could not be put in place")
     return report
 
 

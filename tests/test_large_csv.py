@@ -51,7 +51,8 @@ def test_one_file_from_many_tasks(spark, tmp_path):
     report = sorted(report.collect())
     assert [r.row_no for r in report] == list(range(120))
     assert all(data[r.start_byte :].startswith(r.record.encode() + b"\n") for r in report)
-    assert [p.name for p in tmp_path.iterdir() if not p.name.endswith(".crc")] == ["one.txt"]
+    assert [p.name for p in tmp_path.iterdir()] == ["one.txt"]
+    assert spark.read.text(str(tmp_path / "one.txt")).count() == 120
 
 
 def test_a_failed_write_leaves_no_file(spark, tmp_path):
