@@ -166,8 +166,13 @@ def simhash_components(
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """``docs`` without near copies: of each group the document with the smallest ``doc_id`` stays.
 
-    Rows without a ``doc_id`` stay, as they cannot be told apart.
+    Rows are numbered for this, so repeated rows and rows without a ``doc_id`` are told apart like any others: one of
+    a group's rows stays, and one without a ``doc_id`` only if no row of the group has any.
     """
-    groups = simhash_components(docs, shingle_words, max_bits)
-    dropped = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(stored(dropped, "near_copies"), "doc_id", "left_anti").select(docs.columns)
+    number = "_row" + "_" * max(map(len, docs.columns))  # longer than any name in use
+    rows = stored(docs.withColumn(number, F.monotonically_increasing_id()), "numbered_documents")
+    groups = simhash_components(rows, shingle_words, max_bits, id_col=number).select(F.col("doc_id").alias(number), "component_id")
+    groups = groups.join(rows.select(number, "doc_id"), number)
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", number)).alias("first"))
+    dropped = groups.join(first, "component_id").where(F.col(number) != F.col("first")[number]).select(number)
+    return rows.join(stored(dropped, "near_copies"), number, "left_anti").select(docs.columns)

@@ -71,6 +71,16 @@ def test_near_copies_form_groups(spark):
     assert {r.fingerprint for r in found if r.doc_id == 22} == {one}
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    rng = np.random.default_rng(8)
+    group, other = words(rng, 300), words(rng, 300)
+    rows = [(5, group), (5, group), (5, group), (None, group), (None, group), (9, group + " end"), (7, other), (None, words(rng, 200)), (3, None), (4, "")]
+    kept = keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(kept) == 4
+    assert sum((r.text or "").startswith(group) for r in kept) == 1
+    assert keep_one_per_group(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     base = rng.standard_normal((120, 16))
