@@ -7,8 +7,10 @@ times as wide as that share allows, so close vectors meet in a common cell of so
 meet are compared exactly, in double precision.
 
 A pair can straddle a cell border in one block.  It is lost only if it does so in every block of
-every rotation.  At the default settings that happens to fewer than 1 in 10,000 pairs right at the
-threshold, and to practically none of the closer ones.
+every rotation.  At the default settings that happens to about 1 in 10,000 pairs right at the
+threshold, and to practically none of the closer ones.  Blocks have at most ``BLOCK_SIZE`` coordinates,
+as more of them would each add borders.  So long vectors are joined on some of their rotated coordinates,
+which hold their proportional share of any distance, and are lost no more often than short ones.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ from sparkveil.llm.groups import group_bounds, ready, smallest_linked, split_lar
 
 #: Blocks that each rotation splits a vector into, and rotations.
 BLOCKS, ROTATIONS = 8, 2
+#: Most coordinates of a block.
+BLOCK_SIZE = 8
 #: Width of a cell, as a multiple of the greatest distance that a block's share allows.
 CELL_WIDTH = 3.3
 #: Vectors of a cell that one task compares with one another.
@@ -41,12 +45,13 @@ def _rotation(size: int, turn: int) -> np.ndarray:
 def cells(vectors: np.ndarray, threshold: float) -> np.ndarray:
     """A 32-bit cell code for each unit vector and each block of each rotation."""
     count, size = vectors.shape
-    blocks = np.array_split(np.arange(size), min(BLOCKS, size))
-    width = CELL_WIDTH * np.sqrt((2 - 2 * threshold) / len(blocks))
+    used = min(size, BLOCKS * BLOCK_SIZE)
+    blocks = np.array_split(np.arange(used), min(BLOCKS, used))
+    width = CELL_WIDTH * np.sqrt((2 - 2 * threshold) * used / size / len(blocks))
     codes = []
     for turn in range(ROTATIONS):
-        shift = np.random.default_rng([size, turn, 1]).random(size)
-        grid = np.floor(vectors @ _rotation(size, turn) / width + shift).astype(np.int64).view(np.uint64)
+        shift = np.random.default_rng([size, turn, 1]).random(size)[:used]
+        grid = np.floor(vectors @ _rotation(size, turn)[:, :used] / width + shift).astype(np.int64).view(np.uint64)
         for block in blocks:
             code = np.full(count, size, np.uint64)
             for column in block:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from sparkveil.llm.components import connected_components
 from sparkveil.llm.decontamination import benchmark_matches, without_benchmark
-from sparkveil.llm.embedding_join import near_duplicate_vectors
+from sparkveil.llm.embedding_join import cells, near_duplicate_vectors
 from sparkveil.llm.groups import split_large_groups
 from sparkveil.llm.mixing import mix_sources
 from sparkveil.llm.quality import keep_good, quality_scores
@@ -96,6 +96,17 @@ def test_vector_links_equal_brute_force(spark):
     assert all(r.kept == (r.vec_id == r.component_id) for r in found)
 
 
+@pytest.mark.parametrize("size", [5, 64, 100, 384, 1024])
+def test_vectors_right_at_the_threshold_share_a_cell(size):
+    rng = np.random.default_rng(size)
+    left, other = rng.standard_normal((2, 5000, size))
+    left /= np.linalg.norm(left, axis=1, keepdims=True)
+    other -= (other * left).sum(axis=1, keepdims=True) * left
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    right = 0.95 * left + np.sqrt(1 - 0.95**2) * other
+    assert (cells(left, 0.95) == cells(right, 0.95)).any(axis=1).mean() >= 0.998
+
+
 def test_benchmark_passages_are_found_and_others_left(spark):
     rng = np.random.default_rng(4)
     items = [(i, words(rng, int(rng.integers(16, 50)), 800)) for i in range(20)] + [(90, None), (91, " ")]
