@@ -2,19 +2,21 @@
 
 The text view knows a document's words and word endings; the page view knows what can be said
 without reading it: source, language, length, lines, and shares of capitals, symbols and repeated
-words.  Both start from labelled documents.  In each round, each view labels the unlabelled
-documents that it is sure of for the other one, and both are fitted again.  Documents kept apart
+words.  Both start from labelled documents.  In each round, each view labels all unlabelled
+documents that it is sure of for the other one.  Spark counts how often each feature occurs under
+these labels in the whole corpus.  The features that tell most become evidence, which the other view
+weighs against the labelled documents when it is fitted again.  Labelled documents kept apart
 then calibrate the two views into one probability, with which all documents are scored.
 
-Only a bounded sample is used for fitting: about ``labelled_rows`` labelled documents and
-``pool_rows`` others, taken by a hash of their ids.  Scoring covers every document, whole.
+Only the labelled documents are a bounded sample: about ``labelled_rows`` of them, taken by a hash of
+their ids.  Pseudo-labels and scores cover every document, whole.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -82,25 +84,43 @@ def features(texts: pa.Array, sources: pa.Array, langs: pa.Array) -> dict[str, t
 
 
 @dataclass
-class View:
-    """A logistic model over the presence of selected features."""
+class Weights:
+    """A number for each of some features, whose codes are sorted."""
 
     codes: np.ndarray
-    weights: np.ndarray
-    bias: float
-
-    def all_weights(self, codes: np.ndarray) -> np.ndarray:
-        """The weight of each of the given codes, which include the view's own."""
-        weights = np.zeros(len(codes))
-        weights[np.searchsorted(codes, self.codes)] = self.weights
-        return weights
+    values: np.ndarray
 
-    def logits(self, rows: np.ndarray, codes: np.ndarray, count: int) -> np.ndarray:
+    def sums(self, rows: np.ndarray, codes: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each of ``count`` documents, the sum over its known features, and how many it has."""
         if not len(self.codes):
-            return np.full(count, self.bias)
+            return np.zeros(count), np.zeros(count)
         at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
         known = self.codes[at] == codes
-        return self.bias + np.bincount(rows[known], self.weights[at[known]], count)
+        return np.bincount(rows[known], self.values[at[known]], count), np.bincount(rows[known], minlength=count)
+
+    def means(self, rows: np.ndarray, codes: np.ndarray, count: int) -> np.ndarray:
+        """For each document, the mean over its known features, or 0 if it has none."""
+        total, known = self.sums(rows, codes, count)
+        return total / np.maximum(known, 1)
+
+
+NOTHING = Weights(np.zeros(0, np.uint32), np.zeros(0))
+
+
+@dataclass
+class View:
+    """A logistic model over the presence of selected features and the evidence that the other view lends.
+
+    ``lent`` holds log odds under the other view's pseudo-labels.  ``trust`` is the weight of their mean.
+    """
+
+    own: Weights
+    bias: float
+    lent: Weights = field(default_factory=lambda: NOTHING)
+    trust: float = 0.0
+
+    def logits(self, rows: np.ndarray, codes: np.ndarray, count: int) -> np.ndarray:
+        return self.bias + self.own.sums(rows, codes, count)[0] + self.trust * self.lent.means(rows, codes, count)
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, ridge: float) -> np.ndarray:
@@ -119,42 +139,36 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float) -> np.ndarray:
 
 @dataclass
 class Seen:
-    """One view of the sampled documents: the codes seen in several of them, and which document has which."""
+    """One view of the sampled documents: the codes seen in them, and which document has which."""
 
     codes: np.ndarray
     rows: np.ndarray
     places: np.ndarray
 
-    def total(self, per_code: np.ndarray, count: int) -> np.ndarray:
-        """For each document, the sum over its codes."""
-        return np.bincount(self.rows, per_code[self.places], count)
-
 
 def see(lists: pa.ChunkedArray) -> Seen:
-    """The sampled documents' codes, without those too rare to learn from; built piece by piece to stay small."""
-    codes, counts = np.unique(np.concatenate([np.zeros(0, np.int32), *(c.flatten().to_numpy() for c in lists.chunks)]).view(np.uint32), return_counts=True)
-    codes = codes[counts >= FEWEST]
+    """The sampled documents' codes, built piece by piece to stay small."""
+    codes = np.unique(np.concatenate([np.zeros(0, np.int32), *(c.flatten().to_numpy() for c in lists.chunks)]).view(np.uint32))
     rows, places, first = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)], 0
     for chunk in lists.chunks:
         for at in range(0, len(chunk), 1000):
             part = chunk.slice(at, 1000)
-            own = part.flatten().to_numpy().view(np.uint32)
-            place = np.minimum(np.searchsorted(codes, own), max(0, len(codes) - 1))
-            known = codes[place] == own if len(codes) else np.zeros(len(own), bool)
-            row = np.repeat(np.arange(first, first + len(part), dtype=np.int32), pc.list_value_length(part).to_numpy())
-            rows.append(row[known])
-            places.append(place[known].astype(np.int32))
+            places.append(np.searchsorted(codes, part.flatten().to_numpy().view(np.uint32)).astype(np.int32))
+            rows.append(np.repeat(np.arange(first, first + len(part), dtype=np.int32), pc.list_value_length(part).to_numpy()))
             first += len(part)
     return Seen(codes, np.concatenate(rows), np.concatenate(places))
 
 
-def fit_view(seen: Seen, labels: np.ndarray, ridge: float = 1.0) -> View:
-    """Fit a view on documents labelled 0 or 1, or nan where they are not to be used."""
+def fit_view(seen: Seen, labels: np.ndarray, lent: Weights = NOTHING, ridge: float = 1.0) -> View:
+    """Fit a view on documents labelled 0 or 1, or nan where they are not to be used.
+
+    The mean of a document's ``lent`` evidence is one more feature, whose weight shows how far it agrees with the labels.
+    """
     use = ~np.isnan(labels)
     total, positive = use.sum(), np.nansum(labels)
     rate = (positive + 0.5) / (total + 1)
     if positive < FEWEST or total - positive < FEWEST:
-        return View(np.zeros(0, np.uint32), np.zeros(0), float(np.log(rate / (1 - rate))))
+        return View(NOTHING, float(np.log(rate / (1 - rate))))
     with_code = np.bincount(seen.places, use[seen.rows], len(seen.codes))
     hits = np.bincount(seen.places, np.nan_to_num(labels)[seen.rows], len(seen.codes))
     score = np.abs(hits - with_code * rate) / np.sqrt(np.maximum(with_code * rate * (1 - rate) * (1 - with_code / total), 1e-9) + 0.5)
@@ -164,34 +178,88 @@ def fit_view(seen: Seen, labels: np.ndarray, ridge: float = 1.0) -> View:
     column[best] = np.arange(len(best))
     line = np.cumsum(use) - 1
     kept = (column[seen.places] >= 0) & use[seen.rows]
-    x = np.zeros((total, len(best)), np.float32)
+    x = np.zeros((total, len(best) + 1), np.float32)
     x[line[seen.rows[kept]], column[seen.places[kept]]] = 1
+    x[:, -1] = lent.means(seen.rows, seen.codes[seen.places], len(labels))[use]
     w = _logistic(x, labels[use], ridge)
-    return View(seen.codes[best], w[:-1], float(w[-1]))
+    return View(Weights(seen.codes[best], w[:-2]), float(w[-1]), lent, float(w[-2]))
 
 
-def co_train(views: dict[str, Seen], labels: np.ndarray, rounds: int, sure: float) -> tuple[dict[str, View], np.ndarray]:
-    """Fit both views with exchanged pseudo-labels, and the weights that combine their logits.
+def count_labelled(batches: Iterable[pa.RecordBatch], fitted: list[dict[str, View]], sure: float) -> Iterator[pa.RecordBatch]:
+    """Label documents where one view is sure, and count the other view's features: ``part, code, positive, negative``.
 
-    ``labels`` is nan for unlabelled documents.  Every fifth labelled document only calibrates.
+    ``part`` numbers the targets' views in order.  Code -1 counts the documents themselves.
     """
-    known = np.flatnonzero(~np.isnan(labels))
-    apart = known[::5] if len(known) >= 50 else known[:0]
-    base = labels.copy()
-    base[apart] = np.nan
-    pool = np.isnan(labels)
-    lent = {name: base for name in views}
-    for _ in range(rounds + 1):
-        fitted = {name: fit_view(views[name], lent[name]) for name in views}
-        logits = {name: fitted[name].bias + views[name].total(fitted[name].all_weights(views[name].codes), len(labels)) for name in views}
-        lent = {}
-        for name, other in zip(views, reversed(list(views))):
-            chance = 1 / (1 + np.exp(-np.clip(logits[other], -30, 30)))
-            lent[name] = np.where(pool & (chance >= sure), 1.0, np.where(pool & (chance <= 1 - sure), 0.0, base))
-    both = np.column_stack(list(logits.values()))
-    if len(apart) and 0 < labels[apart].sum() < len(apart):
-        return fitted, _logistic(np.clip(both[apart], -12, 12), labels[apart], 0.1)
-    return fitted, np.array([0.5, 0.5, 0.0])
+    least = np.log(sure / (1 - sure))
+    for batch in pieces(batches, "text"):
+        found = features(*(batch.column(c) for c in ("text", "source", "lang")))
+        for view, (name, other) in enumerate(zip(found, reversed(list(found)))):
+            rows, codes = found[name]
+            distinct, place = np.unique(codes, return_inverse=True)
+            for target, views in enumerate(fitted):
+                logits = views[other].logits(*found[other], batch.num_rows)
+                counts = []
+                for labelled in (logits >= least, logits <= -least):
+                    with_code = np.bincount(place[labelled[rows]], minlength=len(distinct))
+                    counts.append(np.append(with_code, labelled.sum()).astype(np.int64))
+                some = counts[0] + counts[1] > 0
+                code = np.append(distinct.astype(np.int64), -1)[some]
+                part = np.full(len(code), target * len(found) + view, np.int32)
+                yield pa.record_batch([pa.array(c) for c in (part, code, counts[0][some], counts[1][some])], ["part", "code", "positive", "negative"])
+
+
+def lent_evidence(docs: DataFrame, fitted: list[dict[str, View]], sure: float) -> list[dict[str, Weights]]:
+    """For each target and view, the features that tell most under the labels that the other view gives to ``docs``."""
+    counted = docs.mapInArrow(lambda batches: count_labelled(batches, fitted, sure), "part int, code long, positive long, negative long")
+    counts = stored(counted.groupBy("part", "code").agg(F.sum("positive").alias("positive"), F.sum("negative").alias("negative")), "feature_counts")
+    # One row for each target and view.
+    totals = {r.part: (r.positive, r.negative) for r in counts.where("code = -1").collect()}
+
+    def strongest(part: int) -> Weights:
+        positive, negative = totals.get(part, (0, 0))
+        if min(positive, negative) < FEWEST:
+            return NOTHING
+        with_code, rate = F.col("positive") + F.col("negative"), positive / (positive + negative)
+        spread = with_code * rate * (1 - rate) * (1 - with_code / (positive + negative))
+        score = F.abs(F.col("positive") - with_code * rate) / F.sqrt(spread + 0.5)
+        odds = F.log((F.col("positive") + 0.5) / (positive + 1)) - F.log((F.col("negative") + 0.5) / (negative + 1))
+        best = counts.where((F.col("part") == part) & (F.col("code") >= 0) & (with_code >= FEWEST) & (score >= LEAST_SCORE))
+        rows = sorted(best.orderBy(score.desc(), "code").limit(MOST_FEATURES).select("code", odds).collect())
+        return Weights(np.array([r[0] for r in rows], np.uint32), np.array([r[1] for r in rows], float))
+
+    names = list(fitted[0])
+    return [{name: strongest(target * len(names) + view) for view, name in enumerate(names)} for target in range(len(fitted))]
+
+
+def combine(logits: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Weights that turn both views' logits into one, fitted on documents that neither view was fitted on."""
+    if len(labels) and 0 < labels.sum() < len(labels):
+        return _logistic(np.clip(logits, -12, 12), labels, 0.1)
+    return np.array([0.5, 0.5, 0.0])
+
+
+def co_train(views: dict[str, Seen], known: list[np.ndarray], unlabelled: DataFrame, rounds: int, sure: float) -> list[tuple[dict[str, View], np.ndarray]]:
+    """For each target, both views fitted with exchanged pseudo-labels, and the weights that combine their logits.
+
+    ``known`` has each target's labels, nan where one is missing.  Every fifth labelled document only calibrates.
+    """
+    apart = []
+    for labels in known:
+        rows = np.flatnonzero(~np.isnan(labels))
+        apart.append(rows[::5] if len(rows) >= 50 else rows[:0])
+    base = [labels.copy() for labels in known]
+    for labels, rows in zip(base, apart):
+        labels[rows] = np.nan
+    lent = [{name: NOTHING for name in views} for _ in known]
+    for turn in range(rounds + 1):
+        fitted = [{name: fit_view(views[name], labels, own[name]) for name in views} for labels, own in zip(base, lent)]
+        if turn < rounds and any(len(view.own.codes) for target in fitted for view in target.values()):
+            lent = lent_evidence(unlabelled, fitted, sure)
+    out = []
+    for labels, rows, target in zip(known, apart, fitted):
+        logits = [view.logits(views[name].rows, views[name].codes[views[name].places], len(labels)) for name, view in target.items()]
+        out.append((target, combine(np.column_stack(logits)[rows], labels[rows])))
+    return out
 
 
 def _sampled(id_col: str, rows: int, total: int) -> Column:
@@ -199,7 +267,7 @@ def _sampled(id_col: str, rows: int, total: int) -> Column:
 
 
 def quality_scores(
-    docs: DataFrame, labels: DataFrame, labelled_rows: int = 16_000, pool_rows: int = 8_000, rounds: int = 2, sure: float = 0.97, reject: float = 0.6
+    docs: DataFrame, labels: DataFrame, labelled_rows: int = 16_000, rounds: int = 2, sure: float = 0.97, reject: float = 0.6
 ) -> DataFrame:
     """One row per row of ``docs``: ``doc_id, low_quality, toxic`` (probabilities), ``quality`` and ``keep``.
 
@@ -215,9 +283,8 @@ def quality_scores(
     )
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.col("source").cast("string"), F.col("lang").cast("string"))
     # The sample holds at most about ``labelled_rows`` rows of three numbers.
-    drawn = docs.join(F.broadcast(sample.withColumn("labelled", F.lit(True))), "doc_id", "left").where(
-        F.col("labelled") | _sampled("doc_id", pool_rows, docs.count())
-    )
+    drawn = docs.join(F.broadcast(sample), "doc_id")
+    unlabelled = docs.join(F.broadcast(sample), "doc_id", "left_anti").select("text", "source", "lang")
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
@@ -232,9 +299,9 @@ def quality_scores(
     ready(docs)
     rows = drawn.mapInArrow(extract, "doc_id long, low_quality double, toxic double, text array<int>, page array<int>").toArrow()
     views = {name: see(rows[name]) for name in ("text", "page")}
-    known = {name: rows[name].to_numpy().astype(float) for name in ("low_quality", "toxic")}
+    known = [rows[name].to_numpy().astype(float) for name in ("low_quality", "toxic")]
     del rows
-    targets = [co_train(views, labels, rounds, sure) for labels in known.values()]
+    targets = co_train(views, known, unlabelled, rounds, sure)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):

@@ -12,7 +12,7 @@ from sparkveil.llm.decontamination import benchmark_matches, without_benchmark
 from sparkveil.llm.embedding_join import cells, near_duplicate_vectors
 from sparkveil.llm.groups import split_large_groups
 from sparkveil.llm.mixing import mix_sources
-from sparkveil.llm.quality import keep_good, quality_scores
+from sparkveil.llm.quality import NOTHING, View, Weights, _codes, keep_good, lent_evidence, quality_scores
 from sparkveil.llm.simhash import close_pairs, gray_rank, keep_one_per_group, simhash_components
 
 
@@ -163,6 +163,20 @@ def test_quality_on_held_out_labels(spark, sf_small):
     assert shares[True] > 0.99 and shares[False] < 0.15
 
 
+def test_all_unlabelled_documents_lend_evidence(spark):
+    # Made-up texts; the page view is sure of two sources and knows nothing of others.
+    rows = [(f"w{i} {'zork' if i % 4 == 1 else 'calm'}", ("press", "mill", None)[i % 2 if i < 3000 else 2], "en") for i in range(3100)]
+    sources = _codes("source", ["press", "mill"])
+    page = View(Weights(np.sort(sources), np.array([-5.0, 5.0])[np.argsort(sources)]), 0.0)
+    docs = spark.createDataFrame(rows, "text string, source string, lang string").repartition(5)
+    (lent,) = lent_evidence(docs, [{"text": View(NOTHING, 0.0), "page": page}], 0.97)
+    odds = dict(zip(lent["text"].codes.tolist(), lent["text"].values.tolist()))
+    zork, calm = _codes("word", ["zork", "calm"]).tolist()
+    assert odds[zork] == pytest.approx(np.log(750.5 / 1501) - np.log(0.5 / 1501))
+    assert odds[calm] == pytest.approx(np.log(750.5 / 1501) - np.log(1500.5 / 1501))
+    assert len(lent["page"].codes) == 0
+
+
 def test_quality_without_labels_keeps_all(spark):
     docs = spark.createDataFrame([(1, None, None, None), (2, "", "s", "en"), (2, "", "s", "en"), (None, "x", "s", "en")], "doc_id long, text string, source string, lang string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
