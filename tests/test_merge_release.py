@@ -14,7 +14,7 @@ def stored_bytes(folder: str) -> int:
     return sum(os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(folder.removeprefix("file:")) for name in names)
 
 
-@pytest.mark.parametrize("job,name", [(members.merge_and_release_members, "merge_and_release_members")])
+@pytest.mark.parametrize("job,name", [(members.merge_member_tables, "merge_members"), (members.merge_and_release_members, "merge_and_release_members")])
 def test_merge_of_repeated_keys_takes_little_disk(spark, tmp_path, job, name):
     rows = spark.range(300).withColumn("member_no", F.when(F.col("id") < 5, F.concat(F.lit("M"), "id")))
     named = rows.withColumn("name", F.when(F.col("id") % 2 == 0, F.concat(F.lit("Name "), "id")))
