@@ -3,12 +3,14 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from sparkveil.functions import pixels as px
 from sparkveil.functions.boxes import box_kept, box_xywh, clip_box
 from sparkveil.plans import photos
+from sparkveil.sources import photos as source
 
 
 def test_box_layouts_and_clipping(spark):
@@ -80,3 +82,28 @@ def test_gate_routes_every_listed_file(spark, sf_small):
             assert r.status == "error"
         else:
             assert (r.status == "ok") == (r.faces > 0)
+
+
+class FewAtATime:
+    """Makes black faces, and refuses more of them at once than a task should hold."""
+
+    def __call__(self, latents):
+        assert len(latents) <= photos.CALL_FACES
+        return np.full((len(latents), 3, 64, 64), -1.0, dtype=np.float32)
+
+
+def test_many_photos_are_decoded_and_redacted_a_few_at_a_time(spark, monkeypatch):
+    image = np.full((8, 8, 3), 200, dtype=np.uint8)
+    arrow = pa.schema(list(source._DECODED_ARROW) + [("note", pa.string())])
+    files = pa.record_batch([pa.array([1, 2, 3]), pa.array([px.encode_png(image), b"", px.encode_png(image)]), pa.array(["a", "b", "c"])], ["file_id", "content", "note"])
+    monkeypatch.setattr(source, "PIXEL_BYTES", 100)
+    parts = list(source._decode_batches(iter([files]), True, ["note"], arrow))
+    assert len(parts) > 1 and [(r["file_id"], r["status"], r["note"]) for p in parts for r in p.to_pylist()] == [(1, "ok", "a"), (2, "error", "b"), (3, "ok", "c")]
+
+    box = F.struct(*[F.lit(v).cast("long").alias(n) for n, v in (("x", 0), ("y", 0), ("w", 4), ("h", 4))], F.array_repeat(F.lit(0.5), 100).alias("latent"))
+    images = spark.range(0, 400, 1, 1).select(
+        F.col("id").alias("file_id"), F.lit("bmp").alias("format"), F.lit(8).alias("width"), F.lit(8).alias("height"),
+        F.lit(bytearray(image.tobytes())).alias("data"), F.array_repeat(box, F.pmod("id", F.lit(3)).cast("int")).alias("boxes"),
+    )
+    rows = photos.replace_faces(images, FewAtATime(), encode=True).collect()
+    assert sorted((r.file_id, r.faces, r.covered) for r in rows) == [(i, i % 3, 16 * (i % 3 > 0)) for i in range(400)]
