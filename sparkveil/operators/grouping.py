@@ -67,6 +67,20 @@ def _cuts(rows: DataFrame, traits: list[str], k: int) -> DataFrame:
     return fewer.groupBy("group").agg(best.alias("best")).select("group", (-F.col("best.trait")).alias("trait"), (-F.col("best.value")).alias("cut"))
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, how: str) -> DataFrame:
+    """Join rows with a short list of groups.
+
+    The list goes to the rows: dealt out by group, all rows of a large group would meet in one task.
+    """
+    return rows.join(F.broadcast(groups), "group", how)
+
+
+def one_group_per_task(rows: DataFrame) -> DataFrame:
+    """The same rows, each group in a partition of its own, so that a task's memory depends on the size of one group only."""
+    numbers = rows.select("group").distinct().withColumn("task", F.row_number().over(Window.orderBy("group")) - 1).checkpoint(eager=True)
+    return join_groups(rows, numbers, "inner").repartitionById(max(numbers.count(), 1), "task").drop("task")
+
+
 def group_people(rows: DataFrame, person: str, traits: list[str], k: int, rows_per_task: int = 200_000) -> DataFrame:
     """``person``, ``traits`` and, for each trait, ``<trait>_from`` and ``<trait>_to``: the range of the row's group.
 
@@ -86,11 +100,11 @@ def group_people(rows: DataFrame, person: str, traits: list[str], k: int, rows_p
     small: list[DataFrame] = []
     while True:
         large = waiting.groupBy("group").count().where(F.col("count") > rows_per_task).select("group").checkpoint(eager=True)
-        small.append(waiting.join(large, "group", "left_anti"))
+        small.append(join_groups(waiting, large, "left_anti"))
         if large.isEmpty():
             break
-        waiting = waiting.join(large, "group", "left_semi")
-        cut = waiting.join(_cuts(waiting, traits, k), "group", "left").checkpoint(eager=True)
+        waiting = join_groups(waiting, large, "left_semi")
+        cut = join_groups(waiting, _cuts(waiting, traits, k), "left").checkpoint(eager=True)
         final.append(cut.where("trait IS NULL").drop("trait", "cut"))
         above = F.get(F.array(*traits), F.col("trait")) > F.col("cut")
         waiting = cut.where("trait IS NOT NULL").withColumn("group", F.concat("group", F.when(above, "1").otherwise("0"))).drop("trait", "cut")
@@ -121,7 +135,7 @@ def group_people(rows: DataFrame, person: str, traits: list[str], k: int, rows_p
     unfinished = small[0]
     for more in small[1:]:
         unfinished = unfinished.unionByName(more)
-    grouped = unfinished.repartition("group").sortWithinPartitions("group").mapInArrow(finish, unfinished.schema)
+    grouped = one_group_per_task(unfinished).sortWithinPartitions("group").mapInArrow(finish, unfinished.schema)
     for more in final:
         grouped = grouped.unionByName(more)
     grouped = grouped.checkpoint(eager=True)

@@ -4,8 +4,9 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from sparkveil.operators.grouping import group_people
+from sparkveil.operators.grouping import group_people, join_groups, one_group_per_task
 from sparkveil.plans import members
 
 LOWEST = -1
@@ -46,6 +47,17 @@ def test_too_few_people_give_no_rows(spark):
     assert not group_people(spark.createDataFrame(rows, "who string, age int"), "who", ["age"], 4).collect()
 
 
+def test_no_task_holds_more_than_one_group_or_all_of_a_large_one(spark):
+    rows = spark.range(0, 4000, 1, 4).select("id", F.lit("").alias("group")).checkpoint()
+    large = rows.groupBy("group").count().checkpoint()
+    for how in ("left_semi", "left"):
+        parts = join_groups(rows, large, how).groupBy(F.spark_partition_id().alias("part")).count().collect()
+        assert [r["count"] for r in parts] == [1000] * 4
+    several = one_group_per_task(rows.withColumn("group", (F.col("id") % 9).cast("string")))
+    parts = several.groupBy(F.spark_partition_id().alias("part")).agg(F.count_distinct("group").alias("groups"), F.count("*").alias("rows")).collect()
+    assert [r.groups for r in parts] == [1] * 9 and sum(r.rows for r in parts) == 4000
+
+
 def test_released_roster(spark, sf_tiny):
     released = {r.record_id: r for r in members.release_roster_in_groups(spark, sf_tiny).collect()}
     roster = spark.read.parquet(f"{sf_tiny}/member_roster.parquet").withColumn("day", members.whole_date("joined")).collect()
