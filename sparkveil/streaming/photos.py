@@ -10,13 +10,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkveil.operators.photos import inbox_candidates
 from sparkveil.plans.photos import DEFAULT_SEED, redact_files
 from sparkveil.sources.batches import read_batches, write_batch_once
-from sparkveil.sources.media_files import write_files
 from sparkveil.streaming.common import run_available
 
 STATUS_SCHEMA = T.StructType([
@@ -31,9 +29,8 @@ def redaction_stream(
     """Run the redaction over a stream of photo files until caught up; return the status table."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        report, written = redact_files(inbox_candidates(batch), boxes, generator, seed)
         # A repeated batch writes the same names again, so each image exists once.
-        write_files(written.select(F.col("output_path").alias("path"), "content"), os.path.join(root, "images"))
+        report = redact_files(inbox_candidates(batch), boxes, generator, os.path.join(root, "images"), seed)
         write_batch_once(report, root, "status", batch_id)
 
     run_available(stream.writeStream.foreachBatch(handle), os.path.join(root, "checkpoint"))

@@ -11,6 +11,7 @@ from sparkveil.functions import pixels as px
 from sparkveil.functions.boxes import box_kept, box_xywh, clip_box
 from sparkveil.plans import photos
 from sparkveil.sources import photos as source
+from sparkveil.sources.media_files import file_writer
 
 
 def test_box_layouts_and_clipping(spark):
@@ -107,3 +108,18 @@ def test_many_photos_are_decoded_and_redacted_a_few_at_a_time(spark, monkeypatch
     )
     rows = photos.replace_faces(images, FewAtATime(), encode=True).collect()
     assert sorted((r.file_id, r.faces, r.covered) for r in rows) == [(i, i % 3, 16 * (i % 3 > 0)) for i in range(400)]
+
+
+def test_photos_are_decoded_where_faces_are_pasted_and_written_from_there(spark, tmp_path):
+    image = np.full((8, 8, 3), 200, dtype=np.uint8)
+    contents = {1: px.encode_png(image), 2: b"damaged for this test", 3: px.encode_bmp(image)}
+    box = F.struct(*[F.lit(v).cast("long").alias(n) for n, v in (("x", 0), ("y", 0), ("w", 4), ("h", 4))], F.array_repeat(F.lit(0.5), 100).alias("latent"))
+    files = spark.createDataFrame([(i, bytearray(c), f"out/{i}") for i, c in contents.items()], "file_id long, content binary, path string")
+    images = files.withColumns({"data": F.lit(None).cast("binary"), "boxes": F.array(box)})
+    rows = photos.replace_faces(images, FewAtATime(), file_writer(spark, str(tmp_path))).collect()
+    assert sorted((r.file_id, r.faces, r.covered, r.encoded) for r in rows) == [(1, 1, 16, None), (3, 1, 16, None)]
+    assert sorted(os.listdir(tmp_path / "out")) == ["1", "3"]
+    for i, fmt in ((1, "png"), (3, "bmp")):
+        found, stored, _ = px.decode((tmp_path / "out" / str(i)).read_bytes())
+        pixels = px.to_bgr3(found, stored)
+        assert found == fmt and not pixels[:4, :4].any() and (pixels[4:] == 200).all() and (pixels[:, 4:] == 200).all()
