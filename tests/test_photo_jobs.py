@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sparkveil.functions import pixels as px
 from sparkveil.functions.boxes import box_kept, box_xywh, clip_box
 from sparkveil.plans import photos
+from sparkveil.sources import image_source
 from sparkveil.sources import photos as source
 from sparkveil.sources.media_files import file_writer
 
@@ -123,3 +124,40 @@ def test_photos_are_decoded_where_faces_are_pasted_and_written_from_there(spark,
         found, stored, _ = px.decode((tmp_path / "out" / str(i)).read_bytes())
         pixels = px.to_bgr3(found, stored)
         assert found == fmt and not pixels[:4, :4].any() and (pixels[4:] == 200).all() and (pixels[:, 4:] == 200).all()
+
+
+def test_redaction_hands_photos_to_python_workers_in_small_batches(spark, tmp_path, monkeypatch):
+    bmp, limit = bytearray(px.encode_bmp(np.full((300, 400, 3), 200, dtype=np.uint8))), "spark.sql.execution.arrow.maxBytesPerBatch"
+    files = spark.range(0, 60, 1, 1).select(F.col("id").alias("file_id"), F.format_string("photos/a/inbox/%d.bmp", "id").alias("path"), F.lit(bmp).alias("content"))
+    boxes = files.select(
+        F.col("file_id").alias("box_id"), "file_id", F.lit("haar").alias("detector"), F.array(*map(F.lit, (1.0, 1.0, 9.0, 9.0))).alias("coords"),
+        F.current_timestamp().alias("detected_at"),
+    )
+    sizes, before, replace = [], spark.conf.get(limit), photos.replace_faces
+
+    def measured(images, *args):
+        held = images.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"size": [b.nbytes]}) for b in batches), "size long")
+        sizes.extend(r["size"] for r in held.collect())
+        return replace(images, *args)
+
+    monkeypatch.setattr(photos, "replace_faces", measured)
+    report = photos.redact_files(files, boxes, FewAtATime(), str(tmp_path)).collect()
+    assert [(r.status, r.faces) for r in report] == [("ok", 1)] * 60
+    assert sum(sizes) > 60 * len(bmp) and max(sizes) < 5_000_000
+    assert spark.conf.get(limit) == before
+
+
+def test_pictures_are_checked_and_written_by_one_python_worker(spark, monkeypatch):
+    # The second file is a JPEG that was cut off for this test.
+    contents = [b"GIF89a", b"\xff\xd8\xff\xe0\x00\x04ab", b"\xff\xd8\xff\xe0\x00\x04ab\xff\xd9"]
+    files = spark.createDataFrame([(i, bytearray(c)) for i, c in enumerate(contents)], "file_id long, content binary")
+    written, write = [], image_source.write_files
+
+    def seen(rows, folder, *args):
+        assert "Python" not in rows._jdf.queryExecution().executedPlan().toString()
+        written.append(write(rows, folder, *args))
+        return written[-1]
+
+    monkeypatch.setattr(image_source, "write_files", seen)
+    assert image_source.decode_by_image_source(files) is not None
+    assert written == [2]
