op7_embedding_near_dedup: compare only vectors that have to meet, a few rows at a time

Symptom: finding close vectors took 3,041 task seconds per GB of input, most of them in the Python step that compares the vectors of a cell.
Evidence: that step took 46 of about 62 task seconds. It scaled each of 1.1 million vectors in a loop of its own, and for two parts of a large cell it compared all vectors of both with one another, though only pairs across the parts count.
Fix: scale the vectors of a cell together, compare one part with the other only, and take 128 rows at a time, so that the table of cosines stays small.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 378 -> 281 s, shuffle 0.65 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 9966 -> 2195 s, shuffle 29.00 -> 29.00 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 98 -> 92 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 0.6 GB of input CPU 362 -> 271 s, shuffle 0.53 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -20,6 +20,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +35,8 @@ BLOCK_SIZE = 8
 CELL_WIDTH = 3.3
 #: Vectors of a cell that one task compares with one another.
 CELL_LIMIT = 2048
+#: Of these, so many at a time are compared with the others, which keeps the table of their cosines small.
+COMPARED_ROWS = 128
 
 
 @cache
@@ -61,27 +64,26 @@ def cells(vectors: np.ndarray, threshold: float) -> np.ndarray:
     return np.column_stack(codes)
 
 
-def _vectors(column: pa.Array) -> list[np.ndarray | None]:
-    """Unit vectors in double precision; None for null, empty, zero, and not fully finite ones."""
-    out: list[np.ndarray | None] = []
-    for value in column:
-        items = None if not value.is_valid else value.values.to_numpy(zero_copy_only=False).astype(float)
-        norm = 0.0 if items is None or not len(items) else np.linalg.norm(items / max(np.abs(items).max(), 1e-300)) * np.abs(items).max()
-        out.append(items / norm if norm > 0 and np.isfinite(norm) else None)
-    return out
+def _units(column: pa.ListArray) -> np.ndarray:
+    """Vectors of one length as unit vectors in double precision; NaN for zero and not fully finite ones."""
+    items = column.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(column), -1)
+    largest = np.abs(items).max(axis=1)
+    norm = np.linalg.norm(items / np.maximum(largest, 1e-300)[:, None], axis=1) * largest
+    return items / np.where((norm > 0) & np.isfinite(norm), norm, np.nan)[:, None]
 
 
 def _place(vectors: DataFrame, threshold: float) -> DataFrame:
     """Each distinct vector once for every block: its cell there, all its cells, and itself."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            units = _vectors(batch.column("embedding"))
-            for size in {len(u) for u in units if u is not None}:
-                rows = [i for i, u in enumerate(units) if u is not None and len(u) == size]
-                codes = cells(np.array([units[i] for i in rows]), threshold)
-                part = batch.take(pa.array(rows))
-                offsets = np.arange(len(rows) + 1, dtype=np.int32) * codes.shape[1]
+        for batch in (b.slice(at, CELL_LIMIT) for b in batches for at in range(0, b.num_rows, CELL_LIMIT)):
+            sizes = pa.compute.list_value_length(batch.column("embedding"))
+            for size in filter(None, sizes.unique().to_pylist()):
+                part = batch.filter(pa.compute.equal(sizes, size))
+                units = _units(part.column("embedding"))
+                usable = ~np.isnan(units[:, 0])
+                part, codes = part.filter(pa.array(usable)), cells(units[usable], threshold)
+                offsets = np.arange(len(codes) + 1, dtype=np.int32) * codes.shape[1]
                 yield pa.record_batch([*part.columns, pa.ListArray.from_arrays(offsets, codes.ravel())], [*part.schema.names, "cells"])
 
     kind = vectors.schema["embedding"].dataType.simpleString()
@@ -89,6 +91,24 @@ def _place(vectors: DataFrame, threshold: float) -> DataFrame:
     return placed.select("*", F.posexplode("cells").alias("block", "_code")).withColumn("cell", F.xxhash64("block", "_code", F.size("embedding"))).drop("_code")
 
 
+def _close_pairs(units: np.ndarray, side: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the vectors at a cosine of ``threshold`` or more, each pair once.
+
+    Vectors of side 0 meet one another, and those of side 1 meet those of side 2.
+    """
+    whole = side[0] == 0
+    one, two = (np.arange(len(units)),) * 2 if whole else (np.flatnonzero(side == 1), np.flatnonzero(side == 2))
+    own, others = units[one], units[two]
+    found = []
+    for at in range(0, len(one), COMPARED_ROWS):
+        start = at if whole else 0  # earlier vectors have met these already
+        near = np.flatnonzero(own[at : at + COMPARED_ROWS] @ others[start:].T >= threshold)
+        left, right = np.divmod(near, max(len(two) - start, 1))
+        left, right = one[left + at], two[right + start]
+        found.append((left[left < right], right[left < right]) if whole else (left, right))
+    return tuple(np.concatenate(ends) for ends in zip(*found)) if found else (one, one)
+
+
 def _compare(placed: DataFrame, threshold: float) -> DataFrame:
     """For each vector of a cell that links to others there: ``id, n_links, to_id``.
 
@@ -103,18 +123,15 @@ def _compare(placed: DataFrame, threshold: float) -> DataFrame:
             for a, b in zip(bounds, bounds[1:]):
                 if b - a < 2:
                     continue
-                units = np.array(_vectors(embedding.slice(a, b - a)))
-                left, right = np.nonzero(np.triu(units @ units.T >= threshold, 1))
+                left, right = _close_pairs(_units(embedding.slice(a, b - a)), side[a:b], threshold)
                 if not len(left):
                     continue
-                own = np.array(codes.slice(a, b - a).to_pylist())
-                s = side[a:b]
+                own = codes.slice(a, b - a).flatten().to_numpy().reshape(b - a, -1)
                 first = np.zeros(len(left), bool)
                 for at in range(0, len(left), 100_000):
                     part = slice(at, at + 100_000)
                     first[part] = (own[left[part]] == own[right[part]]).argmax(axis=1) == block[a]
-                keep = first & ((s[left] == 0) | (s[left] != s[right]))
-                left, right = left[keep], right[keep]
+                left, right = left[first], right[first]
                 order = np.argsort(ids[a:b], kind="stable")
                 rank = np.empty_like(order)
                 rank[order] = np.arange(b - a)

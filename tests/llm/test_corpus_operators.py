@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from sparkveil.llm.components import connected_components
 from sparkveil.llm.decontamination import benchmark_matches, without_benchmark
-from sparkveil.llm.embedding_join import cells, near_duplicate_vectors
+from sparkveil.llm.embedding_join import COMPARED_ROWS, _close_pairs, cells, near_duplicate_vectors
 from sparkveil.llm.groups import split_large_groups
 from sparkveil.llm.mixing import mix_sources
 from sparkveil.llm.quality import NOTHING, View, Weights, _codes, keep_good, lent_evidence, quality_scores
@@ -96,6 +96,27 @@ def test_vector_links_equal_brute_force(spark):
     assert all(r.kept == (r.vec_id == r.component_id) for r in found)
 
 
+def test_repeated_ids_and_vectors_without_a_direction_keep_their_rows(spark):
+    one, other = [1.0, 2.0, 3.0], [3.0, -2.0, 1.0]
+    rows = [(1, one), (1, one), (2, [2.0, 4.0, 6.0]), (3, other), (4, None), (4, None), (5, [0.0] * 3), (6, [1.0, None, 3.0]), (7, [1.0, 2.0])]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in found) == [
+        (1, 2, 1), (1, 2, 1), (2, 2, 1), (3, 0, 3), (4, 0, 4), (4, 0, 4), (5, 0, 5), (6, 0, 6), (7, 0, 7)
+    ]
+
+
+@pytest.mark.parametrize("count", [2, COMPARED_ROWS, 3 * COMPARED_ROWS + 1])
+@pytest.mark.parametrize("sides", [[0], [1, 2], [1]])
+def test_close_vectors_of_a_cell_are_paired_once(count, sides):
+    rng = np.random.default_rng(count)
+    units = rng.standard_normal((count // 2, 8))[rng.integers(0, count // 2, count)] + 0.1 * rng.standard_normal((count, 8))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    side = np.resize(sides, count)
+    meet = np.triu((side[:, None] == 0) | (side[:, None] != side), 1)
+    found = [tuple(sorted(pair)) for pair in np.column_stack(_close_pairs(units, side, 0.95)).tolist()]
+    assert sorted(found) == [*zip(*(ends.tolist() for ends in np.nonzero(meet & (units @ units.T >= 0.95))))]
+
+
 @pytest.mark.parametrize("size", [5, 64, 100, 384, 1024])
 def test_vectors_right_at_the_threshold_share_a_cell(size):
     rng = np.random.default_rng(size)
