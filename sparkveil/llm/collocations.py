op12_phrase_collocations: number words with Arrow's dictionary encoding

Symptom: mining phrases cost 486 task seconds per GB on 0.1 GB of text and 595 on 0.5 GB, a growth of CPU seconds with the power 1.15 of the input.
Evidence: each of the three passes over the texts looked up every single word in a Python dict, which took about half of its Python time.
Fix: let Arrow number the words of a lot, and hash only its distinct words, in one call.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 945 -> 663 s, shuffle 1.07 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.84 GB, longest task 32 -> 21 s, peak JVM execution memory of a task 408 -> 408 MB; at 6 GB of input CPU 9939 -> 6999 s, shuffle 17.14 -> 17.15 GB, spill 5.92 -> 5.80 GB, read 18.38 -> 18.38 GB, longest task 133 -> 109 s, peak JVM execution memory of a task 906 -> 913 MB; with hot keys, at 0.6 GB of input CPU 391 -> 337 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 154 -> 154 MB.

@@ -11,14 +11,14 @@ these in all texts, word for word.  Only the mining works on hashes: equal hashe
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import count, islice, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
 import xxhash
+from pandas.util import hash_array
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,31 +38,21 @@ BREAK = b"\xff"
 LETTERS = bytes(c + 32 if 65 <= c <= 90 else 0xFF if c in b".,;:!?\n\v\f\r" else c for c in range(256))
 
 
-class _Words:
-    """Numbers words as they come, and knows the hash of each."""
-
-    def __init__(self):
-        self.numbers: dict[bytes, int] = defaultdict(count().__next__)
-        self.hashes = np.empty(0, np.uint64)
-
-    def number(self, words: list[bytes]) -> np.ndarray:
-        ids = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
-        new = islice(self.numbers, len(self.hashes), None)
-        self.hashes = np.append(self.hashes, np.fromiter(map(xxhash.xxh3_64_intdigest, new), np.uint64, len(self.numbers) - len(self.hashes)))
-        return ids
+def _numbered(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each word, equal for equal words only, and each word's hash, which is the same in every task."""
+    coded = pa.array(words, pa.binary()).dictionary_encode()
+    ids = coded.indices.to_numpy().astype(np.int64)
+    return ids, hash_array(coded.dictionary.to_numpy(zero_copy_only=False), categorize=False)[ids]
 
 
 def _read(batches: Iterable[pa.RecordBatch], longest: int) -> Iterator[tuple[str, list[bytes], np.ndarray, list[np.ndarray], list[np.ndarray]]]:
     """Language, words, their numbers, and for each phrase length the phrases' hashes and which of them lie within a piece."""
-    known = _Words()
     for batch in pieces(batches, "text", COUNTED_BYTES):
         for lang in batch["lang"].unique().to_pylist():
             texts = batch.filter(pa.compute.equal(batch["lang"], lang))["text"].cast(pa.binary()).to_pylist()
             words = (BREAK + BREAK.join(t for t in texts if t) + BREAK).translate(LETTERS).replace(BREAK, b" \xff ").split()
-            if len(known.numbers) > 500_000:
-                known = _Words()
-            ids = known.number(words)
-            own, inside = known.hashes[ids], ids != known.numbers[BREAK]
+            ids, own = _numbered(words)
+            inside = ids != ids[0]  # the first word is a BREAK
             phrase = own ^ np.uint64(xxhash.xxh3_64_intdigest(lang.encode()))
             phrases, whole = [phrase], [inside]
             for more in range(1, longest):

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from sparkveil.llm.collocations import collocations
+from sparkveil.llm.collocations import _numbered, collocations
 from sparkveil.llm.jobs import periodic_run_report
 from sparkveil.llm.periodic_runs import collapse_runs
 from sparkveil.llm.repeated_passages import without_repeats
@@ -117,6 +117,14 @@ def test_collocations(spark, support, top):
     assert got
 
 
+def test_words_have_one_number_in_a_lot_and_one_hash_in_all_lots():
+    words = [b"\xff", b"a", "für".encode(), b"a", b"a\0", b"\xff"]
+    numbers, hashes = (found.tolist() for found in _numbered(words))
+    assert [numbers.index(n) for n in numbers] == [words.index(w) for w in words]
+    assert [hashes.index(h) for h in hashes] == [words.index(w) for w in words]
+    assert _numbered(words[:1:-1])[1].tolist() == hashes[:1:-1]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert not collapse_runs(docs).collect() and not without_repeats(docs).collect() and not collocations(docs).collect()
